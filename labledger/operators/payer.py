@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labledger.functions.money import round_half_even
@@ -63,3 +63,10 @@ def payer_mix(rows: DataFrame) -> DataFrame:
                                             / total.cast("double"), 1)).otherwise(F.lit(0.0))
     return agg.select("practice_name", "financial_class", "revenue", pct.alias("percent")).orderBy(
         "practice_name", F.col("revenue").desc())
+
+
+def largest_practice(rows: DataFrame) -> Column:
+    """The practice with the most placed billing (ties by name), as a scalar subquery."""
+    totals = rows.groupBy("practice_name").agg(
+        F.sum(F.coalesce(F.col("initial_balance"), F.lit(0))).alias("_placed"))
+    return totals.orderBy(F.col("_placed").desc(), "practice_name").limit(1).select("practice_name").scalar()

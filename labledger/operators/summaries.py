@@ -77,7 +77,7 @@ def filter_account_kpis(k: DataFrame, territory: str | None = None, min_revenue=
     key = sort_by if sort_by in KPI_COLUMNS else "revenue_per_sample"
     asc = str(sort_order).lower() == "asc"
     first = F.col(key).asc_nulls_last() if asc else F.col(key).desc_nulls_first()
-    order = [first, F.col("account_id").asc(), F.col("report_date").asc()]
+    order = [first, F.col("account_id").asc_nulls_last(), F.col("report_date").asc_nulls_last()]
     ranked = global_positions(rows, order)
     return ranked.select(
         "position", "account_id", "account_name",
@@ -218,3 +218,10 @@ def performance_brief(fs: DataFrame, periods: DataFrame, top_n: int = 5) -> Data
             F.lit(""))),
     )
     return out.withColumn("summary_lines", lines)
+
+
+def busiest_practice(fs: DataFrame, p: Period) -> Column:
+    """The practice with the most summary rows in the period (ties by name), as a scalar subquery."""
+    counts = within(fs, p).where(F.col("practice_name").isNotNull()).groupBy("practice_name").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    return counts.orderBy(F.col("_rows").desc(), "practice_name").limit(1).select("practice_name").scalar()

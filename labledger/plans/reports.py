@@ -123,11 +123,18 @@ def monthly_revenue_trend(spark: SparkSession, tables_dir: str, period: str = "y
     return summaries.monthly_revenue_trend(_fs(spark, tables_dir), resolve_calendar(period, as_of))
 
 
-def financial_class_summary(spark: SparkSession, tables_dir: str, practice: str = "",
+def financial_class_summary(spark: SparkSession, tables_dir: str, practice: str | None = None,
                             period: str = DEFAULT_PERIOD, as_of: date | str | None = None) -> DataFrame:
-    """Payer class breakdown of one practice."""
-    fs = _fs(spark, tables_dir).where(F.col("practice_name") == practice)
-    return summaries.financial_class_breakdown(fs, resolve_calendar(period, as_of), ["financial_class"])
+    """Payer class breakdown of one practice.
+
+    Without a practice, the practice with the most summary rows in the
+    period is shown (ties by name).
+    """
+    p = resolve_calendar(period, as_of)
+    fs = _fs(spark, tables_dir)
+    chosen = F.lit(practice) if practice is not None else summaries.busiest_practice(fs, p)
+    return summaries.financial_class_breakdown(fs.where(F.col("practice_name") == chosen), p,
+                                               ["financial_class"])
 
 
 def financial_class_by_practice(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
@@ -225,11 +232,17 @@ def payer_mix_all_practices(spark: SparkSession, tables_dir: str, period: str =
     return payer.payer_mix(_fallback(Domain(spark, tables_dir), period, as_of))
 
 
-def payer_mix(spark: SparkSession, tables_dir: str, practice: str = "", period: str = DEFAULT_PERIOD,
-              as_of: date | str | None = None) -> DataFrame:
-    """Payer mix of one practice: placed billing per class and its share."""
-    rows = _fallback(Domain(spark, tables_dir), period, as_of).where(F.col("practice_name") == practice)
-    return payer.payer_mix(rows).select("financial_class", "revenue", "percent")
+def payer_mix(spark: SparkSession, tables_dir: str, practice: str | None = None,
+              period: str = DEFAULT_PERIOD, as_of: date | str | None = None) -> DataFrame:
+    """Payer mix of one practice: placed billing per class and its share.
+
+    Without a practice, the practice with the most placed billing in the
+    period is shown (ties by name).
+    """
+    rows = _fallback(Domain(spark, tables_dir), period, as_of)
+    chosen = F.lit(practice) if practice is not None else payer.largest_practice(rows)
+    return payer.payer_mix(rows.where(F.col("practice_name") == chosen)).select(
+        "financial_class", "revenue", "percent")
 
 
 # -- collector requests -----------------------------------------------------
