@@ -10,6 +10,7 @@ Territories are joined NULL-safely: a NULL territory matches NULL.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +64,52 @@ def attribute_samples(sample_billing: DataFrame, account_data: DataFrame) -> Dat
     return sb.join(ad, "client_account_number", "inner").select(*SAMPLE_COLUMNS)
 
 
+def daily_activity(samples: DataFrame) -> DataFrame:
+    """Attributed samples summed per (practice, territory, placement day).
+
+    Every report reads billing only through this pre-aggregate: volumes and
+    sample counts of any period, and monthly collections for rates, are sums
+    of it.  It is persisted (memory, spilling to disk) because one report
+    reads it in several branches; one row per practice, territory and day is
+    far smaller than the samples.  Sums of NULL stay NULL so a group of only
+    NULL amounts is told apart from 0 downstream.  Loaded billing has one row
+    per sample and the mapping one row per sample number, so row counts are
+    distinct sample counts.
+    """
+    return samples.groupBy(
+        "practice_name", "territory", F.to_date(F.col("placement_date")).alias("day")
+    ).agg(
+        F.sum("initial_balance").alias("placed"),
+        F.count(F.lit(1)).alias("samples"),
+        F.sum("total_charges").alias("charges"),
+        F.sum("total_payments").alias("payments"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def daily_in_period(daily: DataFrame, start, end) -> DataFrame:
+    """Daily rows of ``[start, end]`` tagged with ``period_start``."""
+    return daily.where(F.col("day").between(F.lit(start), F.lit(end))).withColumn(
+        P, F.lit(start.replace(day=1)))
+
+
+def daily_by_calendar_unit(daily: DataFrame, unit: str = "month") -> DataFrame:
+    """Daily rows tagged with the first day of their month or quarter."""
+    return daily.withColumn(P, F.trunc(F.col("day"), unit))
+
+
+def volume_from_daily(tagged_daily: DataFrame) -> DataFrame:
+    """``placed`` (NULL as 0) and ``sample_count`` per (period, practice, territory)."""
+    return tagged_daily.groupBy(P, "practice_name", "territory").agg(
+        F.coalesce(F.sum("placed"), F.lit(0).cast("decimal(25,2)")).cast("decimal(25,2)").alias("placed"),
+        F.sum("samples").cast("bigint").alias("sample_count"),
+    )
+
+
+def counts_from_daily(tagged_daily: DataFrame) -> DataFrame:
+    """Billed rows per (period, territory)."""
+    return tagged_daily.groupBy(P, "territory").agg(F.sum("samples").cast("bigint").alias("total_samples"))
+
+
 def in_period(samples: DataFrame, start, end) -> DataFrame:
     """Samples whose placement day lies in ``[start, end]``, tagged with ``period_start``."""
     day = F.to_date(F.col("placement_date"))

@@ -54,6 +54,18 @@ def monthly_collections(samples: DataFrame) -> DataFrame:
     )
 
 
+def monthly_collections_from_daily(daily: DataFrame) -> DataFrame:
+    """:func:`monthly_collections` computed from the daily pre-aggregate."""
+    return (
+        daily.where(F.col("practice_name").isNotNull())
+        .groupBy("practice_name", F.trunc(F.col("day"), "month").alias("month"))
+        .agg(
+            F.coalesce(F.sum("charges"), F.lit(0)).cast("decimal(25,2)").alias("charges"),
+            F.coalesce(F.sum("payments"), F.lit(0)).cast("decimal(25,2)").alias("payments"),
+        )
+    )
+
+
 def _usable_point(lag: Column) -> Column:
     """``(lag, ratio)`` of a usable month within reach of an anchor, else NULL."""
     usable = (F.col("charges") > 0) & (F.col("payments") > 0) & lag.between(MIN_LAG, MAX_LAG)

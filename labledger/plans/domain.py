@@ -27,13 +27,17 @@ class Domain:
     def raw(self, name: str) -> DataFrame:
         return t.read_table(self.spark, self.tables_dir, name)
 
+    def extract(self, name: str) -> DataFrame:
+        """A large raw extract, spread over the cores before cleaning."""
+        return t.read_balanced(self.spark, self.tables_dir, name)
+
     @cached_property
     def sample_billing(self) -> DataFrame:
-        return billing.load_sample_billing(self.raw(t.BILLING_EXTRACT))
+        return billing.load_sample_billing(self.extract(t.BILLING_EXTRACT))
 
     @cached_property
     def account_data(self) -> DataFrame:
-        return accounts.load_account_data(self.raw(t.ACCOUNT_EXTRACT))
+        return accounts.load_account_data(self.extract(t.ACCOUNT_EXTRACT))
 
     @cached_property
     def practice_samples(self) -> DataFrame:
@@ -55,3 +59,8 @@ class Domain:
     def samples(self) -> DataFrame:
         """Loaded billing rows with practice and territory, all dates."""
         return prof.attribute_samples(self.sample_billing, self.account_data)
+
+    @cached_property
+    def daily(self) -> DataFrame:
+        """Attributed billing summed per practice, territory and day (persisted)."""
+        return prof.daily_activity(self.samples)

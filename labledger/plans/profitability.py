@@ -36,19 +36,32 @@ def _tagged(d: Domain, p: Period, territory: str = "all") -> DataFrame:
     return tagged
 
 
+def _daily(d: Domain, p: Period, territory: str = "all") -> DataFrame:
+    tagged = prof.daily_in_period(d.daily, p.start, p.end)
+    if territory != "all":
+        tagged = tagged.where(F.col("territory") == territory)
+    return tagged
+
+
+def _monthly(d: Domain) -> DataFrame:
+    return rates.monthly_collections_from_daily(d.daily)
+
+
 def _rates_for(d: Domain, p: Period) -> DataFrame:
-    mc = rates.monthly_collections(d.samples)
-    return rates.collection_rate(mc, p.first_month).withColumn(P, F.lit(p.first_month))
+    return rates.collection_rate(_monthly(d), p.first_month).withColumn(P, F.lit(p.first_month))
 
 
 class _PeriodReport:
-    """The shared frames of one report period (or of every month/quarter)."""
+    """The shared frames of one report period (or of every month/quarter).
 
-    def __init__(self, d: Domain, tagged: DataFrame, rate_frame: DataFrame):
+    Everything is derived from the persisted daily pre-aggregate, so the
+    billing extract is loaded once per report.
+    """
+
+    def __init__(self, d: Domain, tagged_daily: DataFrame, rate_frame: DataFrame):
         self.d = d
-        self.tagged = tagged
-        self.volume = prof.practice_volume(tagged)
-        self.counts = prof.territory_sample_counts(tagged)
+        self.volume = prof.volume_from_daily(tagged_daily)
+        self.counts = prof.counts_from_daily(tagged_daily)
         self.pools = prof.cost_pools(d.cogs_expense, self.volume)
         self.rates = rate_frame
         self.collector_costs = prof.territory_collector_costs(d.collectors)
@@ -62,7 +75,7 @@ class _PeriodReport:
 
 def _single(d: Domain, period: str, as_of) -> tuple[Period, _PeriodReport]:
     p = _period(period, as_of)
-    return p, _PeriodReport(d, _tagged(d, p), _rates_for(d, p))
+    return p, _PeriodReport(d, _daily(d, p), _rates_for(d, p))
 
 
 def attribute_samples(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
@@ -76,7 +89,7 @@ def practice_volume(spark: SparkSession, tables_dir: str, period: str = DEFAULT_
                     territory: str = "all", as_of: date | str | None = None) -> DataFrame:
     """Placed billing and distinct samples per practice and territory."""
     d = Domain(spark, tables_dir)
-    v = prof.practice_volume(_tagged(d, _period(period, as_of), territory))
+    v = prof.volume_from_daily(_daily(d, _period(period, as_of), territory))
     return v.select("practice_name", "territory", "placed", "sample_count")
 
 
@@ -94,8 +107,7 @@ def territory_sample_counts(spark: SparkSession, tables_dir: str, period: str =
                             as_of: date | str | None = None) -> DataFrame:
     """Billed samples per territory in the period (all territories)."""
     d = Domain(spark, tables_dir)
-    return prof.territory_sample_counts(_tagged(d, _period(period, as_of))).select(
-        "territory", "total_samples")
+    return prof.counts_from_daily(_daily(d, _period(period, as_of))).select("territory", "total_samples")
 
 
 def territory_collector_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +117,7 @@ def territory_collector_costs(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def monthly_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charges and payments per practice and placement month, all history."""
-    return rates.monthly_collections(Domain(spark, tables_dir).samples)
+    return _monthly(Domain(spark, tables_dir))
 
 
 def collection_rate(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
@@ -113,13 +125,12 @@ def collection_rate(spark: SparkSession, tables_dir: str, period: str = DEFAULT_
     """Each practice's collection rate anchored at the period's first month."""
     d = Domain(spark, tables_dir)
     p = _period(period, as_of)
-    return rates.collection_rate(rates.monthly_collections(d.samples), p.first_month)
+    return rates.collection_rate(_monthly(d), p.first_month)
 
 
 def collection_rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every practice's rate for every month of the history."""
-    d = Domain(spark, tables_dir)
-    return rates.collection_rate_history(rates.monthly_collections(d.samples))
+    return rates.collection_rate_history(_monthly(Domain(spark, tables_dir)))
 
 
 def territory_collection_rate(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
@@ -150,7 +161,7 @@ def attach_cost_pools(spark: SparkSession, tables_dir: str, period: str = DEFAUL
     p = _period(period, as_of)
     labels = d.spark.range(1).select(F.lit(p.first_month).alias(P))
     pools = prof.cost_pools(d.cogs_expense, labels)
-    volume = prof.practice_volume(_tagged(d, p))
+    volume = prof.volume_from_daily(_daily(d, p))
     return prof.attach_cost_pools(pools, volume).select("territory", "cogs_pool", "expense_pool")
 
 
@@ -158,7 +169,7 @@ def match_collector(spark: SparkSession, tables_dir: str, period: str = DEFAULT_
                     as_of: date | str | None = None) -> DataFrame:
     """Collector flag and June cost of each practice of the period."""
     d = Domain(spark, tables_dir)
-    volume = prof.practice_volume(_tagged(d, _period(period, as_of)))
+    volume = prof.volume_from_daily(_daily(d, _period(period, as_of)))
     return prof.match_collector(volume.select("practice_name"), d.collectors)
 
 
@@ -224,7 +235,7 @@ def account_table_live(spark: SparkSession, tables_dir: str, period: str = DEFAU
 
 
 def _health_rows(d: Domain, p: Period) -> DataFrame:
-    r = _PeriodReport(d, _tagged(d, p), _rates_for(d, p))
+    r = _PeriodReport(d, _daily(d, p), _rates_for(d, p))
     return prof.account_health_rows(r.volume, r.rates, r.pools, r.counts)
 
 
@@ -255,15 +266,15 @@ def territory_sales_expense(spark: SparkSession, tables_dir: str, period: str =
     p = _period(period, as_of)
     labels = d.spark.range(1).select(F.lit(p.first_month).alias(P))
     pools = prof.cost_pools(d.cogs_expense, labels)
-    counts = prof.territory_sample_counts(_tagged(d, p))
+    counts = prof.counts_from_daily(_daily(d, p))
     practices = accounts.territory_practice_counts(d.account_data)
     return prof.territory_sales_expense(pools, counts, practices)
 
 
 def _by_unit(spark: SparkSession, tables_dir: str, unit: str) -> DataFrame:
     d = Domain(spark, tables_dir)
-    tagged = prof.by_calendar_unit(d.samples, unit)
-    rate_frame = rates.collection_rates_by_month(rates.monthly_collections(d.samples))
+    tagged = prof.daily_by_calendar_unit(d.daily, unit)
+    rate_frame = rates.collection_rates_by_month(_monthly(d))
     r = _PeriodReport(d, tagged, rate_frame)
     return prof.present_profitability(r.rows, with_period=True)
 
