@@ -111,6 +111,21 @@ def pick_sample_rows(clean: DataFrame) -> DataFrame:
     )
 
 
+def sample_billing_schema() -> str:
+    """DDL schema of ``sample_billing``."""
+    types = []
+    for c in SAMPLE_BILLING_COLUMNS:
+        if c in MONEY_COLUMNS:
+            types.append(f"{c} {MONEY}")
+        elif c in DATE_COLUMNS:
+            types.append(f"{c} date")
+        elif c == TIMESTAMP_COLUMN:
+            types.append(f"{c} timestamp_ntz")
+        else:
+            types.append(f"{c} string")
+    return ", ".join(types)
+
+
 def load_sample_billing(extract: DataFrame) -> DataFrame:
     """The ``sample_billing`` table from a raw billing extract."""
     return finish_sample_rows(pick_sample_rows(clean_billing_rows(extract)))
