@@ -17,11 +17,14 @@ def practice_billing(practice_samples: DataFrame, sample_billing: DataFrame) ->
     account), all dates; an unbilled sample counts once.  ``bps`` is rounded
     half up to cents.
     """
-    sb = sample_billing.select(F.col("account_number").alias("sample_number"), "total_charges")
-    joined = practice_samples.select("sample_number", "practice_name").join(sb, "sample_number", "left")
+    # Billing is summed per billing account first: a practice code used as the
+    # account of many samples becomes one row per task before any shuffle.
+    per_account = sample_billing.groupBy(F.col("account_number").alias("sample_number")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("total_charges").alias("_charges"))
+    joined = practice_samples.select("sample_number", "practice_name").join(per_account, "sample_number", "left")
     agg = joined.groupBy("practice_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("sample_count"),
-        F.coalesce(F.sum("total_charges"), F.lit(0).cast(SUM_TYPE)).alias("total_charges"),
+        F.sum(F.coalesce(F.col("_rows"), F.lit(1))).cast("bigint").alias("sample_count"),
+        F.coalesce(F.sum("_charges"), F.lit(0).cast(SUM_TYPE)).cast(SUM_TYPE).alias("total_charges"),
     )
     bps = F.when(F.col("sample_count") > 0,
                  F.round(F.col("total_charges") / F.col("sample_count").cast("decimal(20,0)"), 2)

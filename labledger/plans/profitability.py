@@ -8,7 +8,9 @@ rate anchor are those of its first month.
 from __future__ import annotations
 
 from datetime import date
+from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,10 +69,15 @@ class _PeriodReport:
         self.collector_costs = prof.territory_collector_costs(d.collectors)
         self.match = prof.match_collector(self.volume.select("practice_name"), d.collectors)
 
-    @property
+    @cached_property
     def rows(self) -> DataFrame:
+        """Unrounded rows, one per practice and territory (and period).
+
+        Persisted: the live table reads them twice (practice rows and the
+        TOTAL row), and they are small.
+        """
         return prof.profitability_rows(self.volume, self.rates, self.pools, self.counts,
-                                       self.collector_costs, self.match)
+                                       self.collector_costs, self.match).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _single(d: Domain, period: str, as_of) -> tuple[Period, _PeriodReport]:
