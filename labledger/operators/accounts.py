@@ -33,6 +33,13 @@ def add_default_columns(df: DataFrame) -> DataFrame:
     return df.withColumns(defaults) if defaults else df
 
 
+def keep_first_rows(extract: DataFrame) -> DataFrame:
+    """Non-blank account numbers, first row per number in load order (values as given)."""
+    kept = extract.where(~is_blank(F.col("account_number")))
+    cols = [c for c in extract.columns if c not in ("account_number", "source_file", "row_no")]
+    return keep_first(kept, ["account_number"], load_order(kept), cols)
+
+
 def load_account_data(extract: DataFrame) -> DataFrame:
     """One row per account number: the first row in load order.
 
@@ -40,10 +47,8 @@ def load_account_data(extract: DataFrame) -> DataFrame:
     compare exactly (a padded number is another key) and values are kept as
     given.
     """
-    kept = extract.where(~is_blank(F.col("account_number")))
-    first = keep_first(kept, ["account_number"], load_order(kept),
-                       ["practice_name", "sales_rep", "territory"])
-    return add_default_columns(first).select(*ACCOUNT_DATA_COLUMNS)
+    cols = extract.select("source_file", "row_no", "account_number", "practice_name", "sales_rep", "territory")
+    return add_default_columns(keep_first_rows(cols)).select(*ACCOUNT_DATA_COLUMNS)
 
 
 def load_practice_samples(roster: DataFrame, existing: DataFrame | None = None) -> DataFrame:

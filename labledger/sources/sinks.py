@@ -37,3 +37,13 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_size: int = 1000,
+               properties: dict | None = None) -> None:
+    """Append to (or overwrite) a relational table, ``batch_size`` rows per insert batch."""
+    w = df.write.format("jdbc").mode(mode).option("url", url).option("dbtable", table).option(
+        "batchsize", batch_size)
+    for k, v in (properties or {}).items():
+        w = w.option(k, v)
+    w.save()
