@@ -165,6 +165,15 @@ def cost_pools(cogs_expense: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
+def cost_pools_for_month(cogs_expense: DataFrame, first_month) -> DataFrame:
+    """:func:`cost_pools` of a single report period: a filter on its month label."""
+    label = month_label(F.lit(first_month))
+    return cogs_expense.where(F.col("month_year") == label).groupBy("territory").agg(
+        F.max(F.when(F.col("expense_type") == COGS, F.col("amount"))).alias("cogs_pool"),
+        F.max(F.when(F.col("expense_type") == EXPENSE, F.col("amount"))).alias("expense_pool"),
+    ).select(F.lit(first_month).alias(P), "territory", "cogs_pool", "expense_pool")
+
+
 def attach_cost_pools(pools: DataFrame, volume: DataFrame) -> DataFrame:
     """Pools of every territory present in the pools or in the volume rows."""
     terr = volume.select(F.col(P).alias("_v_period"), F.col("territory").alias("_v_territory")).distinct()

@@ -60,11 +60,12 @@ class _PeriodReport:
     billing extract is loaded once per report.
     """
 
-    def __init__(self, d: Domain, tagged_daily: DataFrame, rate_frame: DataFrame):
+    def __init__(self, d: Domain, tagged_daily: DataFrame, rate_frame: DataFrame, first_month=None):
         self.d = d
         self.volume = prof.volume_from_daily(tagged_daily)
         self.counts = prof.counts_from_daily(tagged_daily)
-        self.pools = prof.cost_pools(d.cogs_expense, self.volume)
+        self.pools = (prof.cost_pools_for_month(d.cogs_expense, first_month) if first_month is not None
+                      else prof.cost_pools(d.cogs_expense, self.volume))
         self.rates = rate_frame
         self.collector_costs = prof.territory_collector_costs(d.collectors)
         self.match = prof.match_collector(self.volume.select("practice_name"), d.collectors)
@@ -82,7 +83,7 @@ class _PeriodReport:
 
 def _single(d: Domain, period: str, as_of) -> tuple[Period, _PeriodReport]:
     p = _period(period, as_of)
-    return p, _PeriodReport(d, _daily(d, p), _rates_for(d, p))
+    return p, _PeriodReport(d, _daily(d, p), _rates_for(d, p), p.first_month)
 
 
 def attribute_samples(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
@@ -166,8 +167,7 @@ def attach_cost_pools(spark: SparkSession, tables_dir: str, period: str = DEFAUL
     """COGS and Expense pools of the period's first month per territory."""
     d = Domain(spark, tables_dir)
     p = _period(period, as_of)
-    labels = d.spark.range(1).select(F.lit(p.first_month).alias(P))
-    pools = prof.cost_pools(d.cogs_expense, labels)
+    pools = prof.cost_pools_for_month(d.cogs_expense, p.first_month)
     volume = prof.volume_from_daily(_daily(d, p))
     return prof.attach_cost_pools(pools, volume).select("territory", "cogs_pool", "expense_pool")
 
@@ -242,7 +242,7 @@ def account_table_live(spark: SparkSession, tables_dir: str, period: str = DEFAU
 
 
 def _health_rows(d: Domain, p: Period) -> DataFrame:
-    r = _PeriodReport(d, _daily(d, p), _rates_for(d, p))
+    r = _PeriodReport(d, _daily(d, p), _rates_for(d, p), p.first_month)
     return prof.account_health_rows(r.volume, r.rates, r.pools, r.counts)
 
 
@@ -271,8 +271,7 @@ def territory_sales_expense(spark: SparkSession, tables_dir: str, period: str =
     """Expense pools per territory with samples, practices and unit costs, plus TOTAL."""
     d = Domain(spark, tables_dir)
     p = _period(period, as_of)
-    labels = d.spark.range(1).select(F.lit(p.first_month).alias(P))
-    pools = prof.cost_pools(d.cogs_expense, labels)
+    pools = prof.cost_pools_for_month(d.cogs_expense, p.first_month)
     counts = prof.counts_from_daily(_daily(d, p))
     practices = accounts.territory_practice_counts(d.account_data)
     return prof.territory_sales_expense(pools, counts, practices)
