@@ -233,3 +233,146 @@ SELECT territory, total_expenses, CAST(total_samples AS BIGINT) AS total_samples
   CASE WHEN total_samples > 0 THEN round_even(total_expenses / total_samples * 100, 0) / 100 + 0.0 ELSE 0.0 END AS cost_per_sample,
   CASE WHEN num_practices > 0 THEN round_even(total_expenses / num_practices * 100, 0) / 100 + 0.0 ELSE 0.0 END AS expense_per_practice
 FROM u"""
+
+ACCOUNT_HEALTH_BY_TERRITORY_SQL = "WITH " + ACCOUNT_HEALTH_ROWS_CTE + """
+SELECT territory, count(*) FILTER (WHERE is_new) AS new_accounts, count(*) AS total_accounts,
+  count(*) FILTER (WHERE round_even(net_income * 100, 0) / 100 > 0) AS positive_accounts,
+  count(*) FILTER (WHERE NOT (round_even(net_income * 100, 0) / 100 > 0)) AS negative_accounts,
+  COALESCE(SUM(net_income), 0.0) AS total_net_income, COALESCE(SUM(sales_expense), 0.0) AS total_sales_expense
+FROM health GROUP BY territory
+UNION ALL
+SELECT 'all', count(*) FILTER (WHERE is_new), count(*),
+  count(*) FILTER (WHERE round_even(net_income * 100, 0) / 100 > 0),
+  count(*) FILTER (WHERE NOT (round_even(net_income * 100, 0) / 100 > 0)),
+  COALESCE(SUM(net_income), 0.0), COALESCE(SUM(sales_expense), 0.0)
+FROM health"""
+
+ACCOUNT_TABLE_LIVE_SQL = (
+    "WITH practice_rows AS (" + PRACTICE_PROFITABILITY_SQL + "), total_row AS ("
+    + PROFITABILITY_TOTALS_SQL + ")\n" + """
+SELECT practice, territory, placed, revenue, cogs, profit, sales_expense, net_income, ros,
+  CAST(collection_pct AS VARCHAR) || '%' AS collection_pct, revenue_periods, rps, bps, gpps, eps, nips,
+  collector, collector_cost, sample_count
+FROM practice_rows
+UNION ALL
+SELECT practice, '' AS territory, placed, revenue, cogs, profit, sales_expense, net_income, ros,
+  printf('%.1f', collection_pct) || '%' AS collection_pct, CAST(NULL AS INTEGER) AS revenue_periods,
+  rps, bps, gpps, eps, nips, '' AS collector, collector_cost, sample_count
+FROM total_row""")
+
+COLLECTION_RATE_HISTORY_SQL = "WITH " + RATES_CTE + r""",
+bounds AS (SELECT min(month) AS lo, max(month) AS hi FROM monthly),
+months AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS report_month FROM bounds),
+grid AS (
+  SELECT p.practice_name, m.report_month FROM (SELECT DISTINCT practice_name FROM monthly) p CROSS JOIN months m
+),
+points AS (
+  SELECT g.practice_name, g.report_month, date_diff('month', u.month, g.report_month) AS lag,
+         CAST(u.payments AS DOUBLE) / CAST(u.charges AS DOUBLE) AS ratio
+  FROM grid g JOIN monthly u ON u.practice_name = g.practice_name AND u.charges > 0 AND u.payments > 0
+),
+history_anchors AS (
+  SELECT practice_name, report_month, min(lag) AS anchor FROM points WHERE lag BETWEEN 3 AND 12 GROUP BY 1, 2
+),
+history_windows AS (
+  SELECT p.practice_name, p.report_month, avg(p.ratio) AS rate, count(*) AS periods_used
+  FROM points p JOIN history_anchors a USING (practice_name, report_month)
+  WHERE p.lag >= a.anchor AND p.lag < a.anchor + 6 GROUP BY 1, 2
+)
+SELECT g.report_month AS month, g.practice_name, w.rate, CAST(COALESCE(w.periods_used, 0) AS INTEGER) AS periods_used
+FROM grid g LEFT JOIN history_windows w USING (practice_name, report_month)"""
+
+
+def _by_unit_sql(unit: str) -> str:
+    """Practice profitability of every month or quarter of the history, written per period."""
+    return "WITH " + SAMPLES_CTE + "," + COGS_EXPENSE_CTE + "," + COLLECTORS_CTE + rf""",
+tagged AS (SELECT *, CAST(date_trunc('{unit}', placement_date) AS DATE) AS period_start FROM attributed),
+pvolume AS (
+  SELECT period_start, practice_name, territory, CAST(COALESCE(SUM(initial_balance), 0) AS DECIMAL(25,2)) AS placed,
+         COUNT(DISTINCT client_account_number) AS sample_count
+  FROM tagged GROUP BY ALL
+),
+pmonthly AS (
+  SELECT practice_name, CAST(date_trunc('month', placement_date) AS DATE) AS month,
+         SUM(COALESCE(total_charges, 0)) AS charges, SUM(COALESCE(total_payments, 0)) AS payments
+  FROM attributed WHERE practice_name IS NOT NULL GROUP BY 1, 2
+),
+ppoints AS (
+  SELECT v.practice_name, v.period_start, date_diff('month', m.month, v.period_start) AS lag,
+         CAST(m.payments AS DOUBLE) / CAST(m.charges AS DOUBLE) AS ratio
+  FROM (SELECT DISTINCT practice_name, period_start FROM pvolume) v
+  JOIN pmonthly m ON m.practice_name = v.practice_name AND m.charges > 0 AND m.payments > 0
+),
+panchors AS (SELECT practice_name, period_start, min(lag) AS anchor FROM ppoints WHERE lag BETWEEN 3 AND 12 GROUP BY 1, 2),
+prates AS (
+  SELECT p.practice_name, p.period_start, avg(p.ratio) AS rate, count(*) AS periods_used
+  FROM ppoints p JOIN panchors a USING (practice_name, period_start)
+  WHERE p.lag >= a.anchor AND p.lag < a.anchor + 6 GROUP BY 1, 2
+),
+pvr AS (SELECT v.*, r.rate, r.periods_used FROM pvolume v LEFT JOIN prates r USING (practice_name, period_start)),
+pterritory_rates AS (
+  SELECT period_start, territory,
+         CASE WHEN SUM(CAST(placed AS DOUBLE)) > 0
+              THEN SUM(CAST(placed AS DOUBLE) * rate) / SUM(CAST(placed AS DOUBLE)) ELSE 0.6 END AS territory_rate
+  FROM pvr WHERE rate IS NOT NULL GROUP BY period_start, territory
+),
+ppools AS (
+  SELECT l.period_start, c.territory,
+         MAX(CASE WHEN c.expense_type = 'COGS' THEN c.amount END) AS cogs_pool,
+         MAX(CASE WHEN c.expense_type = 'Expense' THEN c.amount END) AS expense_pool
+  FROM cogs_expense c JOIN (SELECT DISTINCT period_start, strftime(period_start, '%B %Y') AS label FROM pvolume) l
+    ON c.month_year = l.label
+  GROUP BY 1, 2
+),
+pcounts AS (SELECT period_start, territory, count(*) AS total_samples FROM tagged GROUP BY 1, 2),
+territory_collectors AS (SELECT territory, SUM(june_amount) AS k FROM collectors GROUP BY territory),
+matches AS (
+  SELECT practice_name, collector, june_amount FROM (
+    SELECT n.practice_name, c.collector, c.june_amount,
+           row_number() OVER (PARTITION BY n.practice_name ORDER BY c.id) AS first_match
+    FROM (SELECT DISTINCT practice_name FROM pvolume WHERE practice_name IS NOT NULL) n
+    JOIN collectors c ON c.practice IS NOT NULL AND strpos(c.practice, n.practice_name) > 0
+  ) WHERE first_match = 1
+),
+rrows AS (
+  SELECT v.period_start, v.practice_name, v.territory, CAST(v.placed AS DOUBLE) AS placed, v.sample_count AS n,
+    v.rate, v.periods_used, COALESCE(v.rate, tr.territory_rate, 0.9) AS used_rate,
+    COALESCE(ct.total_samples, 0) AS big_n, p.cogs_pool, p.expense_pool, tc.k,
+    CASE WHEN m.collector IS NOT NULL AND m.collector <> '' THEN 'Y' ELSE 'N' END AS collector,
+    CAST(COALESCE(m.june_amount, 0) AS DOUBLE) AS collector_cost
+  FROM pvr v
+  LEFT JOIN pterritory_rates tr ON v.period_start = tr.period_start AND v.territory IS NOT DISTINCT FROM tr.territory
+  LEFT JOIN ppools p ON v.period_start = p.period_start AND v.territory IS NOT DISTINCT FROM p.territory
+  LEFT JOIN pcounts ct ON v.period_start = ct.period_start AND v.territory IS NOT DISTINCT FROM ct.territory
+  LEFT JOIN territory_collectors tc ON v.territory IS NOT DISTINCT FROM tc.territory
+  LEFT JOIN matches m ON v.practice_name = m.practice_name
+),
+ramounts AS (
+  SELECT *, placed * used_rate AS revenue,
+    CASE WHEN big_n > 0 THEN CAST(COALESCE(cogs_pool, 0) AS DOUBLE) / big_n * n ELSE 0.0 END AS cogs,
+    CASE WHEN big_n > 0 THEN CAST(COALESCE(expense_pool, 0) AS DOUBLE) / big_n * n ELSE 0.0 END AS sales_expense,
+    CASE WHEN expense_pool IS NOT NULL AND big_n > 0
+         THEN (CAST(expense_pool AS DOUBLE) - CAST(COALESCE(k, 0) AS DOUBLE)) / big_n ELSE 0.0 END
+    + CASE WHEN collector = 'Y' AND n > 0 THEN collector_cost / n ELSE 0.0 END AS eps,
+    CASE WHEN rate IS NOT NULL THEN periods_used ELSE 0 END AS revenue_periods
+  FROM rrows
+),
+rprofit AS (SELECT *, revenue - cogs AS profit, revenue - cogs - sales_expense AS net_income FROM ramounts)
+SELECT period_start, practice_name AS practice, territory,
+  round_even(placed * 100, 0) / 100 + 0.0 AS placed, round_even(revenue * 100, 0) / 100 + 0.0 AS revenue,
+  round_even(cogs * 100, 0) / 100 + 0.0 AS cogs, round_even(profit * 100, 0) / 100 + 0.0 AS profit,
+  round_even(sales_expense * 100, 0) / 100 + 0.0 AS sales_expense,
+  round_even(net_income * 100, 0) / 100 + 0.0 AS net_income,
+  CASE WHEN sales_expense > 0 THEN CAST(round_even(100.0 * net_income / sales_expense, 0) AS INTEGER) ELSE 0 END AS ros,
+  CAST(round_even(100.0 * used_rate, 0) AS INTEGER) AS collection_pct, CAST(revenue_periods AS INTEGER) AS revenue_periods,
+  CASE WHEN n > 0 THEN round_even(revenue / n * 100, 0) / 100 + 0.0 ELSE 0.0 END AS rps,
+  CASE WHEN n > 0 THEN round_even(placed / n * 100, 0) / 100 + 0.0 ELSE 0.0 END AS bps,
+  CASE WHEN n > 0 THEN round_even(profit / n * 100, 0) / 100 + 0.0 ELSE 0.0 END AS gpps,
+  round_even(eps * 100, 0) / 100 + 0.0 AS eps,
+  CASE WHEN n > 0 THEN round_even(net_income / n * 100, 0) / 100 + 0.0 ELSE 0.0 END AS nips,
+  collector, round_even(collector_cost * 100, 0) / 100 + 0.0 AS collector_cost, CAST(n AS BIGINT) AS sample_count
+FROM rprofit"""
+
+
+PROFITABILITY_BY_PERIOD_SQL = _by_unit_sql("month")
+QUARTERLY_PROFITABILITY_SQL = _by_unit_sql("quarter")

@@ -46,6 +46,11 @@ CASES = [
     (profitability.profitability_totals, profitability_sql.PROFITABILITY_TOTALS_SQL),
     (profitability.account_health, profitability_sql.ACCOUNT_HEALTH_SQL),
     (profitability.territory_sales_expense, profitability_sql.TERRITORY_SALES_EXPENSE_SQL),
+    (profitability.account_health_by_territory, profitability_sql.ACCOUNT_HEALTH_BY_TERRITORY_SQL),
+    (profitability.account_table_live, profitability_sql.ACCOUNT_TABLE_LIVE_SQL),
+    (profitability.collection_rate_history, profitability_sql.COLLECTION_RATE_HISTORY_SQL),
+    (profitability.profitability_by_period, profitability_sql.PROFITABILITY_BY_PERIOD_SQL),
+    (profitability.quarterly_profitability, profitability_sql.QUARTERLY_PROFITABILITY_SQL),
 ]
 
 
