@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labledger.functions.dates import parse_iso_date, parse_placement_timestamp
-from labledger.functions.money import MONEY, to_money
+from labledger.functions.dates import DATE_PATTERN, TS_PATTERN, US_DATE_PATTERN
+from labledger.functions.money import MONEY
 from labledger.operators.common import normalize_headers
 
 KEY = "client_account_number"
@@ -49,28 +49,58 @@ OUTCOME_NO_PLACEMENT = "no_placement_date"
 OUTCOME_NO_SERVICE = "no_service_date"
 
 
+def _sql_pattern(pattern: str) -> str:
+    """A regular expression as a SQL string literal (backslashes escaped)."""
+    return "'" + pattern.replace("\\", "\\\\") + "'"
+
+
+def _sql_string(c: str) -> str:
+    return f"CAST(`{c}` AS STRING)"
+
+
+def _sql_money(c: str) -> str:
+    v = f"CAST(`{c}` AS DOUBLE)"
+    return f"TRY_CAST(CASE WHEN isnan({v}) THEN NULL ELSE {v} END AS {MONEY})"
+
+
+def _sql_date(c: str) -> str:
+    s = _sql_string(c)
+    return f"TRY_CAST(CASE WHEN {s} RLIKE {_sql_pattern(DATE_PATTERN)} THEN {s} END AS DATE)"
+
+
+def _sql_placement(c: str) -> str:
+    s = _sql_string(c)
+    us = f"regexp_replace({s}, {_sql_pattern(US_DATE_PATTERN)}, '$3-$1-$2')"
+    return (f"TRY_CAST(CASE WHEN {s} RLIKE {_sql_pattern(TS_PATTERN)} OR {s} RLIKE {_sql_pattern(DATE_PATTERN)} "
+            f"THEN {s} WHEN {s} RLIKE {_sql_pattern(US_DATE_PATTERN)} THEN {us} END AS TIMESTAMP_NTZ)")
+
+
 def clean_billing_rows(extract: DataFrame) -> DataFrame:
     """Typed, conformed billing rows with their load position.
 
-    Output: the 25 table columns plus ``source_file`` and ``row_no``.  Narrow
-    transformations only, so this fuses into the scan.
+    Output: the 25 table columns plus ``source_file`` and ``row_no``.  The
+    conversions are SQL expressions in a single projection (narrow, fused
+    into the scan): ``NaN`` money is NULL, dates parse only in their exact
+    layouts (``NaT``, blank and impossible dates are NULL).
     """
     df = normalize_headers(extract)
     present = set(df.columns)
     if TIMESTAMP_COLUMN not in present:
         raise ValueError("billing extract has no placement_date column")
-    out = []
+    exprs = []
     for c in SAMPLE_BILLING_COLUMNS:
-        src = F.col(c) if c in present else F.lit(None)
-        if c in MONEY_COLUMNS:
-            out.append(to_money(src, MONEY).alias(c))
+        if c not in present:
+            kind = MONEY if c in MONEY_COLUMNS else "DATE" if c in DATE_COLUMNS else "STRING"
+            exprs.append(f"CAST(NULL AS {kind}) AS `{c}`")
+        elif c in MONEY_COLUMNS:
+            exprs.append(f"{_sql_money(c)} AS `{c}`")
         elif c in DATE_COLUMNS:
-            out.append(parse_iso_date(src).alias(c))
+            exprs.append(f"{_sql_date(c)} AS `{c}`")
         elif c == TIMESTAMP_COLUMN:
-            out.append(parse_placement_timestamp(src).alias(c))
+            exprs.append(f"{_sql_placement(c)} AS `{c}`")
         else:
-            out.append(src.cast("string").alias(c))
-    return df.select(*out, F.col("source_file"), F.col("row_no"))
+            exprs.append(f"{_sql_string(c)} AS `{c}`")
+    return df.selectExpr(*exprs, "source_file", "row_no")
 
 
 def winner_order(df: DataFrame | None = None) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from labledger.operators import accounts, billing, costs
@@ -28,16 +29,16 @@ class Domain:
         return t.read_table(self.spark, self.tables_dir, name)
 
     def extract(self, name: str) -> DataFrame:
-        """A large raw extract, spread over the cores before cleaning."""
-        return t.read_balanced(self.spark, self.tables_dir, name)
+        """A large raw extract (the same scan as :meth:`raw`)."""
+        return self.raw(name)
 
     @cached_property
     def sample_billing(self) -> DataFrame:
-        return billing.load_sample_billing(self.extract(t.BILLING_EXTRACT))
+        return billing.load_sample_billing(self.raw(t.BILLING_EXTRACT))
 
     @cached_property
     def account_data(self) -> DataFrame:
-        return accounts.load_account_data(self.extract(t.ACCOUNT_EXTRACT))
+        return accounts.load_account_data(self.raw(t.ACCOUNT_EXTRACT))
 
     @cached_property
     def practice_samples(self) -> DataFrame:
@@ -45,7 +46,9 @@ class Domain:
 
     @cached_property
     def cogs_expense(self) -> DataFrame:
-        return costs.load_cogs_expense(self.raw(t.COST_SHEET))
+        """Cost pools; small (territories x months x types) and read by several
+        branches of a report, so persisted."""
+        return costs.load_cogs_expense(self.raw(t.COST_SHEET)).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def pl_consolidated(self) -> DataFrame:
@@ -53,7 +56,10 @@ class Domain:
 
     @cached_property
     def collectors(self) -> DataFrame:
-        return costs.load_collectors(self.raw(t.COLLECTOR_SHEET), self.raw(t.PRACTICE_ALIASES))
+        """Collectors; one row per workbook row, read by several branches of a
+        report, so persisted."""
+        return costs.load_collectors(self.raw(t.COLLECTOR_SHEET), self.raw(t.PRACTICE_ALIASES)).persist(
+            StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def samples(self) -> DataFrame:

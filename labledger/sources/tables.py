@@ -33,18 +33,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one table; Catalyst prunes its columns and pushes filters down."""
     return spark.read.parquet(table_path(tables_dir, name))
 
-
-def read_balanced(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan a large extract and spread it over the cluster's cores.
-
-    A Parquet file is split by row groups; an extract written as a single
-    row group scans in one task, and every narrow step after it (parsing,
-    cleaning) would run on one core.  Such a scan is round-robin
-    repartitioned to the default parallelism; a scan that already has that
-    many splits -- any large, multi-file input -- is left as it is.
-    """
-    df = read_table(spark, tables_dir, name)
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df
