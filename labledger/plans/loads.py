@@ -38,7 +38,8 @@ def run_billing_load(spark: SparkSession, tables_dir: str, target_dir: str, quar
     sinks.replace_table(loaded.withColumn("placement_month", F.trunc(F.to_date("placement_date"), "month")),
                         target_dir, ["placement_month"])
     reasons = rejected.select("source_file", "row_no", "client_account_number", F.col("outcome").alias("reason"))
-    sinks.replace_table(reasons, quarantine_dir)
+    sinks.append_rows(reasons.withColumn("load_id", F.lit(os.path.basename(sinks.unique_folder("", "load")))),
+                      quarantine_dir)
     by_outcome = {r["outcome"]: r["rows"] for r in counts.collect()}
     return {
         "read": sum(by_outcome.values()),
@@ -53,10 +54,9 @@ def load_account_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_account_load(spark: SparkSession, tables_dir: str, target_dir: str) -> dict:
-    """Replace ``account_data`` and report its row count and rows per territory."""
+    """Write the next ``account_data`` version; report its row count and rows per territory."""
     d = Domain(spark, tables_dir)
-    sinks.replace_table(d.account_data, target_dir)
-    stored = spark.read.parquet(target_dir)
+    stored = spark.read.parquet(sinks.replace_table(d.account_data, target_dir))
     per_territory = accounts.territory_distribution(stored).collect()
     return {"rows": stored.count(), "per_territory": [(r["territory"], r["accounts"]) for r in per_territory]}
 
@@ -86,9 +86,9 @@ def load_pl_consolidated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Domain(spark, tables_dir).pl_consolidated
 
 
-def run_pl_load(spark: SparkSession, tables_dir: str, target_dir: str) -> None:
-    """Replace only the years present in the workbook; other years stay."""
-    sinks.replace_partitions(Domain(spark, tables_dir).pl_consolidated, target_dir, ["year"])
+def run_pl_load(spark: SparkSession, tables_dir: str, target_dir: str) -> str:
+    """Next ``pl_consolidated`` version: the workbook's years replaced, other years kept."""
+    return sinks.replace_partitions(Domain(spark, tables_dir).pl_consolidated, target_dir, "year")
 
 
 def load_collectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,13 +139,13 @@ def run_mapping_load(spark: SparkSession, tables_dir: str, target_dir: str, inse
     clean = mapping.clean_mapping(raw)
     known = mapping.keys_seen_before(clean).count()
     table = mapping.insert_new_mappings(clean) if insert_only else mapping.merge_mapping_files(clean)
-    sinks.replace_table(table, target_dir)
+    path = sinks.replace_table(table, target_dir)
     return {"profile": [r.asDict() for r in profile], "existing_keys": known,
-            "rows": spark.read.parquet(target_dir).count()}
+            "rows": spark.read.parquet(path).count()}
 
 
 def write_loaded_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Write every loaded table of a tables folder under ``out_dir``; return their paths."""
+    """Write the next version of every loaded table under ``out_dir``; return their folders."""
     d = Domain(spark, tables_dir)
     paths = {}
     for name, df, parts in (
@@ -157,7 +157,5 @@ def write_loaded_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> d
         ("pl_consolidated", d.pl_consolidated, ["year"]),
         ("collectors", d.collectors, None),
     ):
-        path = os.path.join(out_dir, name)
-        sinks.replace_table(df, path, parts)
-        paths[name] = path
+        paths[name] = sinks.replace_table(df, os.path.join(out_dir, name), parts)
     return paths

@@ -1,34 +1,95 @@
-"""Writers: full replacement, partition replacement, appends and snapshots.
+"""Writers that never delete: new tables, versioned snapshots and appends.
 
-Parquet has no ``UPDATE`` or ``MERGE``, so keyed updates produce the next
-snapshot of a table and write it to a new folder; a plan never overwrites
-the path it is reading.
+Parquet has no ``UPDATE`` or ``MERGE``, and a job must not remove data it did
+not create, so a table that is "replaced" is a folder of versions:
+``<table>/version=N``.  Each replacement writes the next version (a fresh
+folder) and readers take the highest complete one.  A plan therefore never
+overwrites the path it reads, a failed write leaves the previous version in
+place, and old versions stay until an operator removes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Full refresh of a table folder."""
-    w = df.write.mode("overwrite")
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def complete_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of ``root``'s sub-folders starting with ``prefix`` whose write completed."""
+    fs, hpath, jvm = _fs(spark, root)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(name)
+    return out
+
+
+def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write a table to a folder that must not exist yet."""
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+    return path
+
+
+def unique_folder(root: str, prefix: str = "attempt") -> str:
+    return os.path.join(root, f"{prefix}={uuid.uuid4().hex}")
+
+
+def versions(spark: SparkSession, table_root: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in complete_children(spark, table_root, "version="))
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay.
+def current_version_path(spark: SparkSession, table_root: str) -> str | None:
+    v = versions(spark, table_root)
+    return os.path.join(table_root, f"version={v[-1]}") if v else None
 
-    An empty ``df`` clears nothing.
+
+def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The newest complete version of a versioned table, or ``None``."""
+    path = current_version_path(spark, table_root)
+    return spark.read.parquet(path) if path else None
+
+
+def replace_table(df: DataFrame, table_root: str, partition_by: list[str] | None = None) -> str:
+    """Full refresh: write ``df`` as the next version of the table; return its folder.
+
+    If two writers race for the same version number, the second fails
+    instead of overwriting.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    spark = df.sparkSession
+    existing = versions(spark, table_root)
+    path = os.path.join(table_root, f"version={(existing[-1] + 1) if existing else 1}")
+    return write_new(df, path, partition_by)
+
+
+def replace_partitions(df: DataFrame, table_root: str, partition_col: str) -> str:
+    """Next version holding ``df``'s partitions (by value of ``partition_col``) and
+    every other partition of the current version unchanged.  An empty ``df``
+    clears nothing."""
+    spark = df.sparkSession
+    current = read_current(spark, table_root)
+    if current is not None:
+        kept = current.join(df.select(partition_col).distinct(), partition_col, "left_anti")
+        df = kept.select(*df.columns).unionByName(df)
+    return replace_table(df, table_root, [partition_col])
 
 
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -41,9 +102,31 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_size: int = 1000,
                properties: dict | None = None) -> None:
-    """Append to (or overwrite) a relational table, ``batch_size`` rows per insert batch."""
+    """Append to a relational table (or create it with ``mode='errorifexists'``),
+    ``batch_size`` rows per insert batch."""
     w = df.write.format("jdbc").mode(mode).option("url", url).option("dbtable", table).option(
         "batchsize", batch_size)
     for k, v in (properties or {}).items():
         w = w.option(k, v)
     w.save()
+
+
+def complete_attempts(spark: SparkSession, root: str) -> dict[int, list[str]]:
+    """``batch -> [attempt folders]`` of ``root/batch=N/attempt=...`` whose write completed."""
+    out: dict[int, list[str]] = {}
+    for name in complete_children_any(spark, root, "batch="):
+        batch = int(name.split("=", 1)[1])
+        folder = os.path.join(root, name)
+        done = sorted(complete_children(spark, folder, "attempt="))
+        if done:
+            out[batch] = [os.path.join(folder, a) for a in done]
+    return out
+
+
+def complete_children_any(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of ``root``'s sub-folders starting with ``prefix``."""
+    fs, hpath, _ = _fs(spark, root)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)]

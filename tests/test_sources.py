@@ -31,14 +31,16 @@ def test_csv_rows_keep_file_and_position(spark):
     assert {r["account_number"]: r["terr"] for r in first.collect()} == {"A1": "North", "A2": "South"}
 
 
-def test_parquet_partition_replacement_keeps_other_years(spark):
+def test_partition_replacement_keeps_other_years_and_old_versions(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="labledger-sink-"), "pl")
     first = spark.createDataFrame([("Revenue", 2024, 1.0), ("Revenue", 2025, 2.0)], "m string, year int, amount double")
-    sinks.replace_partitions(first, out, ["year"])
-    sinks.replace_partitions(spark.createDataFrame([("Revenue", 2025, 3.0)], "m string, year int, amount double"),
-                             out, ["year"])
-    got = sorted((r["year"], r["amount"]) for r in spark.read.parquet(out).collect())
+    v1 = sinks.replace_partitions(first, out, "year")
+    v2 = sinks.replace_partitions(spark.createDataFrame([("Revenue", 2025, 3.0)], "m string, year int, amount double"),
+                                  out, "year")
+    got = sorted((r["year"], r["amount"]) for r in sinks.read_current(spark, out).collect())
     assert got == [(2024, 1.0), (2025, 3.0)]
+    assert v1 != v2 and sorted((r["year"], r["amount"]) for r in spark.read.parquet(v1).collect()) == [
+        (2024, 1.0), (2025, 2.0)]
 
 
 def test_jdbc_round_trip(spark):
