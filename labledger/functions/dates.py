@@ -1,8 +1,10 @@
 """Date parsing and month arithmetic.
 
 Parsing is strict about the layout and independent of the session time
-zone: timestamps are built as ``timestamp_ntz`` from the text itself, so a
-wall-clock time inside a daylight-saving gap is kept as written.
+zone: timestamps are cast to ``timestamp_ntz`` from the text itself, so a
+wall-clock time inside a daylight-saving gap is kept as written.  The
+parsers are SQL expressions so a wide extract is converted in one
+projection.
 """
 
 from __future__ import annotations
@@ -15,31 +17,26 @@ TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"  # yyyy-MM-dd HH:mm:ss
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"  # yyyy-MM-dd
 US_DATE_PATTERN = r"^(\d{2})/(\d{2})/(\d{4})$"  # MM/dd/yyyy
 
-# Text that stands for a missing date.
-NULL_DATE_TOKENS = ("", "NaT")
 
+def _sql_pattern(pattern: str) -> str:
+    """A regular expression as a SQL string literal (backslashes escaped)."""
+    return "'" + pattern.replace("\\", "\\\\") + "'"
 
-def date_text(c: Column) -> Column:
-    """NULL, blank text and ``NaT`` become NULL; other text is kept."""
-    s = c.cast("string")
-    return F.when(s.isNull() | (F.trim(s) == "") | (s == "NaT"), F.lit(None)).otherwise(s)
 
+def iso_date_sql(column: str) -> str:
+    """SQL expression: ``yyyy-MM-dd`` text to ``date``; anything else (NULL,
+    blank, ``NaT``, impossible dates) is NULL."""
+    s = f"CAST(`{column}` AS STRING)"
+    return f"TRY_CAST(CASE WHEN {s} RLIKE {_sql_pattern(DATE_PATTERN)} THEN {s} END AS DATE)"
 
-def parse_placement_timestamp(c: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd`` or ``MM/dd/yyyy`` to ``timestamp_ntz``.
 
-    Any other text, and impossible dates such as ``2025-02-30``, give NULL.
-    """
-    s = date_text(c)
-    iso = F.when(s.rlike(TS_PATTERN) | s.rlike(DATE_PATTERN), s)
-    us = F.when(s.rlike(US_DATE_PATTERN), F.regexp_replace(s, US_DATE_PATTERN, "$3-$1-$2"))
-    return F.coalesce(iso, us).try_cast("timestamp_ntz")
-
-
-def parse_iso_date(c: Column) -> Column:
-    """``yyyy-MM-dd`` to ``date``; anything else is NULL."""
-    s = date_text(c)
-    return F.when(s.rlike(DATE_PATTERN), s).try_cast("date")
+def placement_timestamp_sql(column: str) -> str:
+    """SQL expression: ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd`` or ``MM/dd/yyyy``
+    text to ``timestamp_ntz``; any other text and impossible dates are NULL."""
+    s = f"CAST(`{column}` AS STRING)"
+    us = f"regexp_replace({s}, {_sql_pattern(US_DATE_PATTERN)}, '$3-$1-$2')"
+    return (f"TRY_CAST(CASE WHEN {s} RLIKE {_sql_pattern(TS_PATTERN)} OR {s} RLIKE {_sql_pattern(DATE_PATTERN)} "
+            f"THEN {s} WHEN {s} RLIKE {_sql_pattern(US_DATE_PATTERN)} THEN {us} END AS TIMESTAMP_NTZ)")
 
 
 def month_start(c: Column) -> Column:

@@ -27,6 +27,12 @@ def to_money(c: Column, dtype: str = MONEY) -> Column:
     return nan_to_null(c.cast("double")).try_cast(dtype)
 
 
+def money_sql(column: str, dtype: str = MONEY) -> str:
+    """SQL expression of :func:`to_money` for one column."""
+    v = f"CAST(`{column}` AS DOUBLE)"
+    return f"TRY_CAST(CASE WHEN isnan({v}) THEN NULL ELSE {v} END AS {dtype})"
+
+
 def as_double(c: Column) -> Column:
     return c.cast("double")
 

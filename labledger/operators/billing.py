@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labledger.functions.dates import DATE_PATTERN, TS_PATTERN, US_DATE_PATTERN
-from labledger.functions.money import MONEY
+from labledger.functions.dates import iso_date_sql, placement_timestamp_sql
+from labledger.functions.money import MONEY, money_sql
 from labledger.operators.common import normalize_headers
 
 KEY = "client_account_number"
@@ -49,32 +49,6 @@ OUTCOME_NO_PLACEMENT = "no_placement_date"
 OUTCOME_NO_SERVICE = "no_service_date"
 
 
-def _sql_pattern(pattern: str) -> str:
-    """A regular expression as a SQL string literal (backslashes escaped)."""
-    return "'" + pattern.replace("\\", "\\\\") + "'"
-
-
-def _sql_string(c: str) -> str:
-    return f"CAST(`{c}` AS STRING)"
-
-
-def _sql_money(c: str) -> str:
-    v = f"CAST(`{c}` AS DOUBLE)"
-    return f"TRY_CAST(CASE WHEN isnan({v}) THEN NULL ELSE {v} END AS {MONEY})"
-
-
-def _sql_date(c: str) -> str:
-    s = _sql_string(c)
-    return f"TRY_CAST(CASE WHEN {s} RLIKE {_sql_pattern(DATE_PATTERN)} THEN {s} END AS DATE)"
-
-
-def _sql_placement(c: str) -> str:
-    s = _sql_string(c)
-    us = f"regexp_replace({s}, {_sql_pattern(US_DATE_PATTERN)}, '$3-$1-$2')"
-    return (f"TRY_CAST(CASE WHEN {s} RLIKE {_sql_pattern(TS_PATTERN)} OR {s} RLIKE {_sql_pattern(DATE_PATTERN)} "
-            f"THEN {s} WHEN {s} RLIKE {_sql_pattern(US_DATE_PATTERN)} THEN {us} END AS TIMESTAMP_NTZ)")
-
-
 def clean_billing_rows(extract: DataFrame) -> DataFrame:
     """Typed, conformed billing rows with their load position.
 
@@ -93,13 +67,13 @@ def clean_billing_rows(extract: DataFrame) -> DataFrame:
             kind = MONEY if c in MONEY_COLUMNS else "DATE" if c in DATE_COLUMNS else "STRING"
             exprs.append(f"CAST(NULL AS {kind}) AS `{c}`")
         elif c in MONEY_COLUMNS:
-            exprs.append(f"{_sql_money(c)} AS `{c}`")
+            exprs.append(f"{money_sql(c, MONEY)} AS `{c}`")
         elif c in DATE_COLUMNS:
-            exprs.append(f"{_sql_date(c)} AS `{c}`")
+            exprs.append(f"{iso_date_sql(c)} AS `{c}`")
         elif c == TIMESTAMP_COLUMN:
-            exprs.append(f"{_sql_placement(c)} AS `{c}`")
+            exprs.append(f"{placement_timestamp_sql(c)} AS `{c}`")
         else:
-            exprs.append(f"{_sql_string(c)} AS `{c}`")
+            exprs.append(f"CAST(`{c}` AS STRING) AS `{c}`")
     return df.selectExpr(*exprs, "source_file", "row_no")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from labledger.functions.money import dollars_text, round_half_even, safe_ratio
 from labledger.functions.periods import Period
-from labledger.operators.common import global_positions
+from labledger.operators.common import global_positions, top_k_per_group
 
 FS_MONEY = ("total_revenue", "total_cogs", "total_expenses", "gross_profit", "net_profit")
 KPI_COLUMNS = ("revenue_per_sample", "cost_of_sale", "billing_per_sample", "collection_rate")
@@ -185,8 +185,8 @@ def performance_brief(fs: DataFrame, periods: DataFrame, top_n: int = 5) -> Data
 
     terr = tagged.groupBy("period", "territory").agg(_sum0("net_profit").alias("profit"),
                                                      _sum0("total_revenue").alias("revenue"))
-    terr_w = Window.partitionBy("period").orderBy(F.col("profit").desc(), F.col("territory").asc_nulls_first())
-    terr_top = terr.withColumn("_r", F.row_number().over(terr_w)).where(F.col("_r") <= top_n)
+    terr_top = top_k_per_group(terr, ["period"], [F.col("profit").desc(), F.col("territory").asc_nulls_first()],
+                               top_n, "_r")
     terr_list = terr_top.groupBy("period").agg(F.sort_array(F.collect_list(F.struct(
         F.col("_r").alias("rank"),
         F.coalesce(F.nullif(F.col("territory"), F.lit("")), F.lit("Unknown")).alias("name"),
@@ -194,8 +194,8 @@ def performance_brief(fs: DataFrame, periods: DataFrame, top_n: int = 5) -> Data
 
     acct = tagged.groupBy("period", "account_id").agg(_sum0("net_profit").alias("profit"),
                                                       _sum0("total_revenue").alias("revenue"))
-    acct_w = Window.partitionBy("period").orderBy(F.col("profit").desc(), F.col("account_id").asc_nulls_last())
-    acct_top = acct.withColumn("_r", F.row_number().over(acct_w)).where(F.col("_r") <= top_n)
+    acct_top = top_k_per_group(acct, ["period"], [F.col("profit").desc(), F.col("account_id").asc_nulls_last()],
+                               top_n, "_r")
     acct_list = acct_top.groupBy("period").agg(F.sort_array(F.collect_list(F.struct(
         F.col("_r").alias("rank"), "account_id", "revenue", "profit"))).alias("top_accounts"))
 
