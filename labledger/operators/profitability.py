@@ -198,18 +198,27 @@ def _haystack_grams(text: Column) -> Column:
     return F.array_distinct(F.flatten(grams))
 
 
+def _needle_grams(text: Column) -> Column:
+    """The substrings of length ``min(GRAM, len)`` at every position of ``text``."""
+    n = F.length(text)
+    size = F.least(n, F.lit(GRAM))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), n - size + 1), lambda i: F.substring(text, i, size)))
+
+
 def match_collector(practice_names: DataFrame, collectors: DataFrame) -> DataFrame:
     """Each practice's collector row: the lowest ``id`` whose ``practice`` contains the name.
 
     Containment is literal and case-sensitive (``%`` and ``_`` are ordinary
     characters); territory is ignored.  Instead of comparing every name with
     every collector row, collector names are indexed by their substrings of
-    up to ``GRAM`` characters and each practice name looks up its leading
-    ``GRAM`` characters; candidates are then checked exactly, so the result
-    equals the full comparison.  An empty name is contained in every row.
-    Output ``(practice_name, collector, collector_cost)``: ``Y`` when the
-    row's collector is neither NULL nor empty, cost its ``june_amount`` (0
-    without a match); a NULL name gets ``N`` and 0.
+    up to ``GRAM`` characters.  Each practice name probes the index with its
+    rarest gram (the one held by the fewest collector rows); a name with a
+    gram no collector holds cannot match at all.  Candidates are then checked
+    exactly, so the result equals the full comparison.  An empty name is
+    contained in every row.  Output ``(practice_name, collector,
+    collector_cost)``: ``Y`` when the row's collector is neither NULL nor
+    empty, cost its ``june_amount`` (0 without a match); a NULL name gets
+    ``N`` and 0.
     """
     names = practice_names.select("practice_name").distinct()
     rows = collectors.where(F.col("practice").isNotNull()).select(
@@ -217,9 +226,15 @@ def match_collector(practice_names: DataFrame, collectors: DataFrame) -> DataFra
     )
     index = rows.select("id", "practice", "collector", "june_amount",
                         F.explode(_haystack_grams(F.col("practice"))).alias("_gram"))
-    needles = names.where(F.length("practice_name") > 0).withColumn(
-        "_gram", F.substring(F.col("practice_name"), 1, GRAM))
-    cand = needles.join(index, "_gram").where(F.instr(F.col("practice"), F.col("practice_name")) > 0)
+    freq = index.groupBy("_gram").agg(F.count(F.lit(1)).alias("_freq"))
+    probes = names.where(F.length("practice_name") > 0).select(
+        "practice_name", F.explode(_needle_grams(F.col("practice_name"))).alias("_gram")
+    ).join(freq, "_gram", "left")
+    rarest = probes.groupBy("practice_name").agg(
+        F.min_by(F.col("_gram"), F.col("_freq")).alias("_gram"),
+        F.count_if(F.col("_freq").isNull()).alias("_absent"),
+    ).where(F.col("_absent") == 0).drop("_absent")
+    cand = rarest.join(index, "_gram").where(F.instr(F.col("practice"), F.col("practice_name")) > 0)
     payload = F.struct("collector", "june_amount")
     found = cand.groupBy("practice_name").agg(F.min_by(payload, F.col("id")).alias("_m"))
     first_row = rows.select(F.min_by(payload, F.col("id"))).scalar()
