@@ -368,6 +368,33 @@ def profitability_totals(rows: DataFrame, expense_pool_total: Column, collector_
     )
 
 
+def territory_rollup(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Unrounded practice rows summed per territory, ratios recomputed from the sums.
+
+    ``net_income`` is revenue - cogs - sales_expense of the sums; per-sample
+    figures divide by the summed sample count; ``ros`` by the summed sales
+    expense.  Rounded half-even to cents on output.
+    """
+    agg = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("bigint").alias("practices"),
+        F.sum("placed").alias("placed"), F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"),
+        F.sum("sales_expense").alias("sales_expense"), F.sum("sample_count").cast("bigint").alias("sample_count"),
+    )
+    net = F.col("revenue") - F.col("cogs") - F.col("sales_expense")
+    s = F.col("sample_count")
+    r2 = round_half_even
+    return agg.select(
+        *keys, "practices", r2(F.col("placed")).alias("placed"), r2(F.col("revenue")).alias("revenue"),
+        r2(F.col("cogs")).alias("cogs"), r2(F.col("revenue") - F.col("cogs")).alias("profit"),
+        r2(F.col("sales_expense")).alias("sales_expense"), r2(net).alias("net_income"),
+        F.when(F.col("sales_expense") > 0, round_to_int(F.lit(100.0) * net / F.col("sales_expense")))
+        .otherwise(F.lit(0)).cast("int").alias("ros"),
+        r2(safe_ratio(F.col("revenue"), s)).alias("rps"), r2(safe_ratio(F.col("placed"), s)).alias("bps"),
+        r2(safe_ratio(F.col("revenue") - F.col("cogs"), s)).alias("gpps"),
+        r2(safe_ratio(net, s)).alias("nips"), "sample_count",
+    )
+
+
 def account_health_rows(volume: DataFrame, rates: DataFrame, pools: DataFrame, counts: DataFrame) -> DataFrame:
     """Per group: own rate else the flat 0.6 (a *new* account); net income
     after allocated COGS and sales expense."""

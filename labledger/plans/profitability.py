@@ -118,9 +118,12 @@ def territory_sample_counts(spark: SparkSession, tables_dir: str, period: str =
     return prof.counts_from_daily(_daily(d, _period(period, as_of))).select("territory", "total_samples")
 
 
-def territory_collector_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """June collector cost per territory."""
-    return prof.territory_collector_costs(Domain(spark, tables_dir).collectors)
+def territory_collector_costs(spark: SparkSession, tables_dir: str, month: str = "june") -> DataFrame:
+    """Collector cost per territory for one month of the workbook (March to June; June by default)."""
+    months = {"march": "march_amount", "april": "april_amount", "may": "may_amount", "june": "june_amount"}
+    if month.lower() not in months:
+        raise ValueError(f"collector costs exist for {sorted(months)}, not {month!r}")
+    return prof.territory_collector_costs(Domain(spark, tables_dir).collectors, months[month.lower()])
 
 
 def monthly_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,6 +211,13 @@ def practice_profitability(spark: SparkSession, tables_dir: str, period: str = D
     return prof.present_profitability(r.rows)
 
 
+def territory_profitability(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
+                            as_of: date | str | None = None) -> DataFrame:
+    """Practice profitability rolled up per territory, ratios recomputed from the sums."""
+    _, r = _single(Domain(spark, tables_dir), period, as_of)
+    return prof.territory_rollup(r.rows, ["territory"])
+
+
 def _totals(d: Domain, p: Period, r: _PeriodReport) -> DataFrame:
     label = month_label(F.lit(p.first_month))
     pools_total = d.cogs_expense.where(

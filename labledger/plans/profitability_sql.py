@@ -376,3 +376,22 @@ FROM rprofit"""
 
 PROFITABILITY_BY_PERIOD_SQL = _by_unit_sql("month")
 QUARTERLY_PROFITABILITY_SQL = _by_unit_sql("quarter")
+
+TERRITORY_PROFITABILITY_SQL = "WITH " + ROWS_CTE + """,
+t AS (
+  SELECT territory, count(*) AS practices, SUM(placed) AS placed, SUM(revenue) AS revenue, SUM(cogs) AS cogs,
+         SUM(sales_expense) AS sales_expense, SUM(n) AS s
+  FROM profit_rows GROUP BY territory
+)
+SELECT territory, practices, round_even(placed * 100, 0) / 100 + 0.0 AS placed,
+  round_even(revenue * 100, 0) / 100 + 0.0 AS revenue, round_even(cogs * 100, 0) / 100 + 0.0 AS cogs,
+  round_even((revenue - cogs) * 100, 0) / 100 + 0.0 AS profit,
+  round_even(sales_expense * 100, 0) / 100 + 0.0 AS sales_expense,
+  round_even((revenue - cogs - sales_expense) * 100, 0) / 100 + 0.0 AS net_income,
+  CASE WHEN sales_expense > 0 THEN CAST(round_even(100.0 * (revenue - cogs - sales_expense) / sales_expense, 0) AS INTEGER) ELSE 0 END AS ros,
+  CASE WHEN s > 0 THEN round_even(revenue / s * 100, 0) / 100 + 0.0 ELSE 0.0 END AS rps,
+  CASE WHEN s > 0 THEN round_even(placed / s * 100, 0) / 100 + 0.0 ELSE 0.0 END AS bps,
+  CASE WHEN s > 0 THEN round_even((revenue - cogs) / s * 100, 0) / 100 + 0.0 ELSE 0.0 END AS gpps,
+  CASE WHEN s > 0 THEN round_even((revenue - cogs - sales_expense) / s * 100, 0) / 100 + 0.0 ELSE 0.0 END AS nips,
+  CAST(s AS BIGINT) AS sample_count
+FROM t"""

@@ -51,6 +51,7 @@ CASES = [
     (profitability.collection_rate_history, profitability_sql.COLLECTION_RATE_HISTORY_SQL),
     (profitability.profitability_by_period, profitability_sql.PROFITABILITY_BY_PERIOD_SQL),
     (profitability.quarterly_profitability, profitability_sql.QUARTERLY_PROFITABILITY_SQL),
+    (profitability.territory_profitability, profitability_sql.TERRITORY_PROFITABILITY_SQL),
 ]
 
 
