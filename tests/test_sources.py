@@ -7,7 +7,7 @@ import tempfile
 
 from labledger.operators import accounts
 from labledger.sources import sinks
-from labledger.sources.extracts import read_csv_extract, read_extract, read_jdbc_table
+from labledger.sources.extracts import read_extract, read_jdbc_table
 
 
 def test_csv_rows_keep_file_and_position(spark):
