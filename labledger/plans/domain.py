@@ -18,12 +18,46 @@ from labledger.operators import profitability as prof
 from labledger.sources import tables as t
 
 
+def _folder_signature(spark: SparkSession, tables_dir: str) -> tuple:
+    """Names, sizes and modification times of the folder's entries (one listing call)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(tables_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return tuple(sorted((st.getPath().getName(), st.getLen(), st.getModificationTime())
+                        for st in fs.listStatus(path)))
+
+
 class Domain:
     """Lazy loaded tables over one tables folder."""
 
+    _shared: dict = {}
+
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._memo: dict = {}
+
+    def memo(self, key, build):
+        """A frame (or group of frames) built once per Domain for ``key``."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
+
+    @classmethod
+    def of(cls, spark: SparkSession, tables_dir: str) -> "Domain":
+        """The session's Domain of a folder, reused while the folder is unchanged.
+
+        Jobs of one session then share the same scans and derived frames
+        (already analyzed, and cached where persisted); any added, removed or
+        rewritten table gives a new Domain.
+        """
+        key = (id(spark), tables_dir)
+        signature = _folder_signature(spark, tables_dir)
+        found = cls._shared.get(key)
+        if found is None or found[0] != signature or found[1].spark is not spark:
+            found = (signature, cls(spark, tables_dir))
+            cls._shared[key] = found
+        return found[1]
 
     def raw(self, name: str) -> DataFrame:
         return t.read_table(self.spark, self.tables_dir, name)

@@ -22,18 +22,18 @@ COGS_KEY_ORDER = ["territory", "month_year", "expense_type"]
 
 def load_sample_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``sample_billing``: one typed row per billed sample."""
-    return Domain(spark, tables_dir).sample_billing
+    return Domain.of(spark, tables_dir).sample_billing
 
 
 def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load outcome of every raw billing row: loaded or why not."""
-    return billing.billing_outcomes(Domain(spark, tables_dir).raw(t.BILLING_EXTRACT))
+    return billing.billing_outcomes(Domain.of(spark, tables_dir).raw(t.BILLING_EXTRACT))
 
 
 def run_billing_load(spark: SparkSession, tables_dir: str, target_dir: str, quarantine_dir: str) -> dict:
     """Write ``sample_billing`` partitioned by placement month and quarantine
     rejected rows with their reason; return rows read, loaded and dropped."""
-    raw = Domain(spark, tables_dir).raw(t.BILLING_EXTRACT)
+    raw = Domain.of(spark, tables_dir).raw(t.BILLING_EXTRACT)
     loaded, rejected, counts = billing.split_rejects(raw)
     sinks.replace_table(loaded.withColumn("placement_month", F.trunc(F.to_date("placement_date"), "month")),
                         target_dir, ["placement_month"])
@@ -50,12 +50,12 @@ def run_billing_load(spark: SparkSession, tables_dir: str, target_dir: str, quar
 
 def load_account_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``account_data``: one row per sample number with default collector fields."""
-    return Domain(spark, tables_dir).account_data
+    return Domain.of(spark, tables_dir).account_data
 
 
 def run_account_load(spark: SparkSession, tables_dir: str, target_dir: str) -> dict:
     """Write the next ``account_data`` version; report its row count and rows per territory."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     stored = spark.read.parquet(sinks.replace_table(d.account_data, target_dir))
     per_territory = accounts.territory_distribution(stored).collect()
     return {"rows": stored.count(), "per_territory": [(r["territory"], r["accounts"]) for r in per_territory]}
@@ -63,57 +63,57 @@ def run_account_load(spark: SparkSession, tables_dir: str, target_dir: str) -> d
 
 def territory_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded account rows per territory, largest first."""
-    return accounts.territory_distribution(Domain(spark, tables_dir).account_data)
+    return accounts.territory_distribution(Domain.of(spark, tables_dir).account_data)
 
 
 def load_practice_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``practice_samples`` upserted from the roster, last row per sample winning."""
-    return Domain(spark, tables_dir).practice_samples
+    return Domain.of(spark, tables_dir).practice_samples
 
 
 def load_cogs_expense(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``cogs_expense``: cost pools per territory, month and type."""
-    return Domain(spark, tables_dir).cogs_expense
+    return Domain.of(spark, tables_dir).cogs_expense
 
 
 def load_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The loaded cost pools' row count and first rows in key order."""
-    return costs.load_preview(Domain(spark, tables_dir).cogs_expense, COGS_KEY_ORDER, n)
+    return costs.load_preview(Domain.of(spark, tables_dir).cogs_expense, COGS_KEY_ORDER, n)
 
 
 def load_pl_consolidated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``pl_consolidated`` in long form, loaded over an empty table."""
-    return Domain(spark, tables_dir).pl_consolidated
+    return Domain.of(spark, tables_dir).pl_consolidated
 
 
 def run_pl_load(spark: SparkSession, tables_dir: str, target_dir: str) -> str:
     """Next ``pl_consolidated`` version: the workbook's years replaced, other years kept."""
-    return sinks.replace_partitions(Domain(spark, tables_dir).pl_consolidated, target_dir, "year")
+    return sinks.replace_partitions(Domain.of(spark, tables_dir).pl_consolidated, target_dir, "year")
 
 
 def load_collectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``collectors`` with load-order ids, zero-filled amounts and canonical names."""
-    return Domain(spark, tables_dir).collectors
+    return Domain.of(spark, tables_dir).collectors
 
 
 def distinct_collectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct collector names of the loaded collectors and their count."""
-    return costs.distinct_collectors(Domain(spark, tables_dir).collectors)
+    return costs.distinct_collectors(Domain.of(spark, tables_dir).collectors)
 
 
 def canonicalize_practice_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collector practice names rewritten by the alias list."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     return costs.canonicalized_collector_names(d.raw(t.COLLECTOR_SHEET), d.raw(t.PRACTICE_ALIASES))
 
 
 def _clean_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mapping.clean_mapping(Domain(spark, tables_dir).raw(t.MAPPING_EXTRACT))
+    return mapping.clean_mapping(Domain.of(spark, tables_dir).raw(t.MAPPING_EXTRACT))
 
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, missing values and role hints of every mapping extract column."""
-    return mapping.profile_columns(Domain(spark, tables_dir).raw(t.MAPPING_EXTRACT))
+    return mapping.profile_columns(Domain.of(spark, tables_dir).raw(t.MAPPING_EXTRACT))
 
 
 def existing_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def insert_new_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_mapping_load(spark: SparkSession, tables_dir: str, target_dir: str, insert_only: bool = False) -> dict:
     """Profile, report known keys and write the merged mapping table."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     raw = d.raw(t.MAPPING_EXTRACT)
     profile = mapping.profile_columns(raw).collect()
     clean = mapping.clean_mapping(raw)
@@ -146,7 +146,7 @@ def run_mapping_load(spark: SparkSession, tables_dir: str, target_dir: str, inse
 
 def write_loaded_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Write the next version of every loaded table under ``out_dir``; return their folders."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     paths = {}
     for name, df, parts in (
         ("sample_billing", d.sample_billing.withColumn(

@@ -81,40 +81,45 @@ class _PeriodReport:
                                        self.collector_costs, self.match).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _report_for(d: Domain, p: Period) -> _PeriodReport:
+    return d.memo(("period", p.start, p.end),
+                  lambda: _PeriodReport(d, _daily(d, p), _rates_for(d, p), p.first_month))
+
+
 def _single(d: Domain, period: str, as_of) -> tuple[Period, _PeriodReport]:
     p = _period(period, as_of)
-    return p, _PeriodReport(d, _daily(d, p), _rates_for(d, p), p.first_month)
+    return p, _report_for(d, p)
 
 
 def attribute_samples(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                       territory: str = "all", as_of: date | str | None = None) -> DataFrame:
     """Billed samples placed in the period with their practice and territory."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     return _tagged(d, _period(period, as_of), territory).select(*prof.SAMPLE_COLUMNS)
 
 
 def practice_volume(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                     territory: str = "all", as_of: date | str | None = None) -> DataFrame:
     """Placed billing and distinct samples per practice and territory."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     v = prof.volume_from_daily(_daily(d, _period(period, as_of), territory))
     return v.select("practice_name", "territory", "placed", "sample_count")
 
 
 def territory_practice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct practices per territory over the whole account mapping."""
-    return accounts.territory_practice_counts(Domain(spark, tables_dir).account_data)
+    return accounts.territory_practice_counts(Domain.of(spark, tables_dir).account_data)
 
 
 def approx_territory_practice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based distinct practices per territory."""
-    return accounts.approx_territory_practice_counts(Domain(spark, tables_dir).account_data)
+    return accounts.approx_territory_practice_counts(Domain.of(spark, tables_dir).account_data)
 
 
 def territory_sample_counts(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                             as_of: date | str | None = None) -> DataFrame:
     """Billed samples per territory in the period (all territories)."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     return prof.counts_from_daily(_daily(d, _period(period, as_of))).select("territory", "total_samples")
 
 
@@ -123,31 +128,31 @@ def territory_collector_costs(spark: SparkSession, tables_dir: str, month: str =
     months = {"march": "march_amount", "april": "april_amount", "may": "may_amount", "june": "june_amount"}
     if month.lower() not in months:
         raise ValueError(f"collector costs exist for {sorted(months)}, not {month!r}")
-    return prof.territory_collector_costs(Domain(spark, tables_dir).collectors, months[month.lower()])
+    return prof.territory_collector_costs(Domain.of(spark, tables_dir).collectors, months[month.lower()])
 
 
 def monthly_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charges and payments per practice and placement month, all history."""
-    return _monthly(Domain(spark, tables_dir))
+    return _monthly(Domain.of(spark, tables_dir))
 
 
 def collection_rate(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                     as_of: date | str | None = None) -> DataFrame:
     """Each practice's collection rate anchored at the period's first month."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     p = _period(period, as_of)
     return rates.collection_rate(_monthly(d), p.first_month)
 
 
 def collection_rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every practice's rate for every month of the history."""
-    return rates.collection_rate_history(_monthly(Domain(spark, tables_dir)))
+    return rates.collection_rate_history(_monthly(Domain.of(spark, tables_dir)))
 
 
 def territory_collection_rate(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                               as_of: date | str | None = None) -> DataFrame:
     """Placed-weighted rate per territory over practices with their own rate."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     p, r = _single(d, period, as_of)
     v = r.volume.join(r.rates, ["practice_name", P], "left")
     return rates.territory_collection_rate(v, [P, "territory"]).select(
@@ -157,7 +162,7 @@ def territory_collection_rate(spark: SparkSession, tables_dir: str, period: str
 def estimate_revenue(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                      as_of: date | str | None = None) -> DataFrame:
     """Expected revenue per practice: placed x (own, territory or 0.9 rate)."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     _, r = _single(d, period, as_of)
     return r.rows.select(
         "practice_name", "territory", F.col("placed_amount").alias("placed"), "used_rate", "revenue",
@@ -168,7 +173,7 @@ def estimate_revenue(spark: SparkSession, tables_dir: str, period: str = DEFAULT
 def attach_cost_pools(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                       as_of: date | str | None = None) -> DataFrame:
     """COGS and Expense pools of the period's first month per territory."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     p = _period(period, as_of)
     pools = prof.cost_pools_for_month(d.cogs_expense, p.first_month)
     volume = prof.volume_from_daily(_daily(d, p))
@@ -178,7 +183,7 @@ def attach_cost_pools(spark: SparkSession, tables_dir: str, period: str = DEFAUL
 def match_collector(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                     as_of: date | str | None = None) -> DataFrame:
     """Collector flag and June cost of each practice of the period."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     volume = prof.volume_from_daily(_daily(d, _period(period, as_of)))
     return prof.match_collector(volume.select("practice_name"), d.collectors)
 
@@ -186,35 +191,35 @@ def match_collector(spark: SparkSession, tables_dir: str, period: str = DEFAULT_
 def allocate_cogs(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                   as_of: date | str | None = None) -> DataFrame:
     """Territory COGS spread over practices by sample count."""
-    _, r = _single(Domain(spark, tables_dir), period, as_of)
+    _, r = _single(Domain.of(spark, tables_dir), period, as_of)
     return r.rows.select("practice_name", "territory", "cogs")
 
 
 def allocate_sales_expense(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                            as_of: date | str | None = None) -> DataFrame:
     """Territory Expense spread over practices by sample count."""
-    _, r = _single(Domain(spark, tables_dir), period, as_of)
+    _, r = _single(Domain.of(spark, tables_dir), period, as_of)
     return r.rows.select("practice_name", "territory", "sales_expense")
 
 
 def expense_per_sample(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                        as_of: date | str | None = None) -> DataFrame:
     """Expense per sample net of territory collector costs plus own collector cost."""
-    _, r = _single(Domain(spark, tables_dir), period, as_of)
+    _, r = _single(Domain.of(spark, tables_dir), period, as_of)
     return r.rows.select("practice_name", "territory", "eps")
 
 
 def practice_profitability(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                            as_of: date | str | None = None) -> DataFrame:
     """The practice profitability report of one period."""
-    _, r = _single(Domain(spark, tables_dir), period, as_of)
+    _, r = _single(Domain.of(spark, tables_dir), period, as_of)
     return prof.present_profitability(r.rows)
 
 
 def territory_profitability(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                             as_of: date | str | None = None) -> DataFrame:
     """Practice profitability rolled up per territory, ratios recomputed from the sums."""
-    _, r = _single(Domain(spark, tables_dir), period, as_of)
+    _, r = _single(Domain.of(spark, tables_dir), period, as_of)
     return prof.territory_rollup(r.rows, ["territory"])
 
 
@@ -230,7 +235,7 @@ def _totals(d: Domain, p: Period, r: _PeriodReport) -> DataFrame:
 def profitability_totals(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                          as_of: date | str | None = None) -> DataFrame:
     """The TOTAL row of the practice profitability report."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     p, r = _single(d, period, as_of)
     return _totals(d, p, r)
 
@@ -238,7 +243,7 @@ def profitability_totals(spark: SparkSession, tables_dir: str, period: str = DEF
 def account_table_live(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                        as_of: date | str | None = None) -> DataFrame:
     """Practice rows followed by their TOTAL row, collection percentages as text."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     p, r = _single(d, period, as_of)
     rows = prof.present_profitability(r.rows).withColumn(
         "collection_pct", percent_text(F.col("collection_pct"), 0)).withColumn("_block", F.lit(0))
@@ -252,14 +257,14 @@ def account_table_live(spark: SparkSession, tables_dir: str, period: str = DEFAU
 
 
 def _health_rows(d: Domain, p: Period) -> DataFrame:
-    r = _PeriodReport(d, _daily(d, p), _rates_for(d, p), p.first_month)
+    r = _report_for(d, p)
     return prof.account_health_rows(r.volume, r.rates, r.pools, r.counts)
 
 
 def account_health(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                    territory: str = "all", as_of: date | str | None = None) -> DataFrame:
     """New, profitable and unprofitable practice counts with totals."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     rows = _health_rows(d, _period(period, as_of))
     if territory != "all":
         rows = rows.where(F.col("territory") == territory)
@@ -269,7 +274,7 @@ def account_health(spark: SparkSession, tables_dir: str, period: str = DEFAULT_P
 def account_health_by_territory(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                                 as_of: date | str | None = None) -> DataFrame:
     """Account health of every territory and of all territories, in one job."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     rows = _health_rows(d, _period(period, as_of))
     per = prof.account_health_figures(rows, ["territory"])
     total = prof.account_health_figures(rows, []).select(F.lit("all").alias("territory"), "*")
@@ -279,7 +284,7 @@ def account_health_by_territory(spark: SparkSession, tables_dir: str, period: st
 def territory_sales_expense(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                             as_of: date | str | None = None) -> DataFrame:
     """Expense pools per territory with samples, practices and unit costs, plus TOTAL."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     p = _period(period, as_of)
     pools = prof.cost_pools_for_month(d.cogs_expense, p.first_month)
     counts = prof.counts_from_daily(_daily(d, p))
@@ -288,10 +293,9 @@ def territory_sales_expense(spark: SparkSession, tables_dir: str, period: str =
 
 
 def _by_unit(spark: SparkSession, tables_dir: str, unit: str) -> DataFrame:
-    d = Domain(spark, tables_dir)
-    tagged = prof.daily_by_calendar_unit(d.daily, unit)
-    rate_frame = rates.collection_rates_by_month(_monthly(d))
-    r = _PeriodReport(d, tagged, rate_frame)
+    d = Domain.of(spark, tables_dir)
+    r = d.memo(("unit", unit), lambda: _PeriodReport(
+        d, prof.daily_by_calendar_unit(d.daily, unit), rates.collection_rates_by_month(_monthly(d))))
     return prof.present_profitability(r.rows, with_period=True)
 
 

@@ -27,7 +27,7 @@ def tag_calendar_periods(spark: SparkSession, tables_dir: str, tokens: list[str]
     """Every loaded sample tagged with each calendar period containing its placement day."""
     tokens = tokens or default_calendar_tokens(2025)
     periods = periods_frame(spark, [resolve_calendar(tok, as_of) for tok in tokens])
-    sb = Domain(spark, tables_dir).sample_billing.select("client_account_number", "placement_date")
+    sb = Domain.of(spark, tables_dir).sample_billing.select("client_account_number", "placement_date")
     return tagging.tag_periods(sb, periods).select("period", "period_start", "period_end",
                                                    "client_account_number")
 
@@ -37,7 +37,7 @@ def tag_relative_periods(spark: SparkSession, tables_dir: str, tokens: list[str]
     """Every loaded sample tagged with previous month, current month, QTD and YTD."""
     tokens = tokens or ["previous_month", "current_month", "qtd", "ytd"]
     periods = periods_frame(spark, [resolve_relative(tok, as_of) for tok in tokens])
-    sb = Domain(spark, tables_dir).sample_billing.select("client_account_number", "placement_date")
+    sb = Domain.of(spark, tables_dir).sample_billing.select("client_account_number", "placement_date")
     return tagging.tag_periods(sb, periods).select("period", "period_start", "period_end",
                                                    "client_account_number")
 
@@ -45,7 +45,7 @@ def tag_relative_periods(spark: SparkSession, tables_dir: str, tokens: list[str]
 # -- report-input tables --------------------------------------------------
 
 def _fs(spark, tables_dir):
-    return Domain(spark, tables_dir).raw(t.FINANCIAL_SUMMARY)
+    return Domain.of(spark, tables_dir).raw(t.FINANCIAL_SUMMARY)
 
 
 def financial_summary_report(spark: SparkSession, tables_dir: str, start=None, end=None,
@@ -57,7 +57,7 @@ def financial_summary_report(spark: SparkSession, tables_dir: str, start=None, e
 def territory_performance_report(spark: SparkSession, tables_dir: str, period_type: str = "monthly",
                                  start=None, end=None) -> DataFrame:
     """Territory performance rows of one period type within optional report dates."""
-    tp = Domain(spark, tables_dir).raw(t.TERRITORY_PERFORMANCE)
+    tp = Domain.of(spark, tables_dir).raw(t.TERRITORY_PERFORMANCE)
     return summaries.filter_territory_performance(tp, period_type, start, end)
 
 
@@ -65,14 +65,14 @@ def account_kpi_report(spark: SparkSession, tables_dir: str, territory: str | No
                        min_revenue=None, max_revenue=None, sort_by: str = "revenue_per_sample",
                        sort_order: str = "desc") -> DataFrame:
     """Account KPI rows filtered and numbered in the chosen KPI order."""
-    k = Domain(spark, tables_dir).raw(t.ACCOUNT_KPIS)
+    k = Domain.of(spark, tables_dir).raw(t.ACCOUNT_KPIS)
     return summaries.filter_account_kpis(k, territory, min_revenue, max_revenue, sort_by, sort_order)
 
 
 def territory_leaderboard(spark: SparkSession, tables_dir: str, period: str = "previous_month",
                           as_of: date | str | None = None) -> DataFrame:
     """Territory performance rows reported in the period, highest sales first."""
-    tp = Domain(spark, tables_dir).raw(t.TERRITORY_PERFORMANCE)
+    tp = Domain.of(spark, tables_dir).raw(t.TERRITORY_PERFORMANCE)
     return summaries.territory_leaderboard(tp, resolve(period, as_of))
 
 
@@ -84,7 +84,7 @@ def dashboard_overview(spark: SparkSession, tables_dir: str, period: str = "prev
     territory performance row in the period, numbered by sales.
     """
     p = resolve(period, as_of)
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     ov = summaries.financial_overview(d.raw(t.FINANCIAL_SUMMARY), p)
     board = summaries.territory_leaderboard(d.raw(t.TERRITORY_PERFORMANCE), p)
     board = global_positions(board, [F.col("total_sales").desc_nulls_first(), F.col("territory_name")])
@@ -169,17 +169,17 @@ def performance_brief(spark: SparkSession, tables_dir: str, tokens: list[str] |
 def pl_period_summary(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                       as_of: date | str | None = None) -> DataFrame:
     """Company P&L totals of a period with placed per day and revenue per placed unit."""
-    return pl.pl_period_summary(Domain(spark, tables_dir).pl_consolidated, resolve_calendar(period, as_of))
+    return pl.pl_period_summary(Domain.of(spark, tables_dir).pl_consolidated, resolve_calendar(period, as_of))
 
 
 def pl_monthly_trend(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
     """Monthly revenue and net operating income of one year."""
-    return pl.pl_monthly_trend(Domain(spark, tables_dir).pl_consolidated, year)
+    return pl.pl_monthly_trend(Domain.of(spark, tables_dir).pl_consolidated, year)
 
 
 def pl_monthly_statement(spark: SparkSession, tables_dir: str, clamp_negative: bool = False) -> DataFrame:
     """The monthly P&L statement, losses kept negative."""
-    return pl.pl_monthly_statement(Domain(spark, tables_dir).pl_consolidated, clamp_negative)
+    return pl.pl_monthly_statement(Domain.of(spark, tables_dir).pl_consolidated, clamp_negative)
 
 
 def live_dashboard_data(spark: SparkSession, tables_dir: str, period: str = "ytd",
@@ -190,7 +190,7 @@ def live_dashboard_data(spark: SparkSession, tables_dir: str, period: str = "ytd
     month of the year of ``as_of``'s period.
     """
     p = resolve_calendar(period, as_of)
-    table = Domain(spark, tables_dir).pl_consolidated
+    table = Domain.of(spark, tables_dir).pl_consolidated
     summary = pl.pl_period_summary(table, p)
     trend = pl.pl_monthly_trend(table, p.end.year)
     none = F.lit(None).cast("double")
@@ -209,7 +209,7 @@ def live_dashboard_data(spark: SparkSession, tables_dir: str, period: str = "ytd
 
 def practice_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Billing rows, charges and billing per sample of each roster practice."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     return payer.practice_billing(d.practice_samples, d.sample_billing)
 
 
@@ -223,13 +223,13 @@ def _fallback(d: Domain, period: str, as_of) -> DataFrame:
 def billing_by_fallback_key(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                             as_of: date | str | None = None) -> DataFrame:
     """Each practice's period billing rows by account number, else by sample number."""
-    return _fallback(Domain(spark, tables_dir), period, as_of)
+    return _fallback(Domain.of(spark, tables_dir), period, as_of)
 
 
 def payer_mix_all_practices(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                             as_of: date | str | None = None) -> DataFrame:
     """Payer mix of every practice of the period."""
-    return payer.payer_mix(_fallback(Domain(spark, tables_dir), period, as_of))
+    return payer.payer_mix(_fallback(Domain.of(spark, tables_dir), period, as_of))
 
 
 def payer_mix(spark: SparkSession, tables_dir: str, practice: str | None = None,
@@ -239,7 +239,7 @@ def payer_mix(spark: SparkSession, tables_dir: str, practice: str | None = None,
     Without a practice, the practice with the most placed billing in the
     period is shown (ties by name).
     """
-    rows = _fallback(Domain(spark, tables_dir), period, as_of)
+    rows = _fallback(Domain.of(spark, tables_dir), period, as_of)
     chosen = F.lit(practice) if practice is not None else payer.largest_practice(rows)
     return payer.payer_mix(rows.where(F.col("practice_name") == chosen)).select(
         "financial_class", "revenue", "percent")
@@ -249,12 +249,12 @@ def payer_mix(spark: SparkSession, tables_dir: str, practice: str | None = None,
 
 def update_collector_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next account_data after applying collector cost requests."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     return updates.update_collector_cost(d.account_data, d.raw(t.COLLECTOR_REQUESTS)).snapshot
 
 
 def set_collector_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next account_data after applying collector flag requests."""
-    d = Domain(spark, tables_dir)
+    d = Domain.of(spark, tables_dir)
     return updates.set_collector_flag(d.account_data, d.raw(t.COLLECTOR_REQUESTS)).snapshot
 
