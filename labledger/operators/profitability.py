@@ -10,7 +10,6 @@ Territories are joined NULL-safely: a NULL territory matches NULL.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,9 +68,9 @@ def daily_activity(samples: DataFrame) -> DataFrame:
 
     Every report reads billing only through this pre-aggregate: volumes and
     sample counts of any period, and monthly collections for rates, are sums
-    of it.  It is persisted (memory, spilling to disk) because one report
-    reads it in several branches; one row per practice, territory and day is
-    far smaller than the samples.  Sums of NULL stay NULL so a group of only
+    of it.  Callers persist it because one report reads it in several
+    branches; one row per practice, territory and day is far smaller than
+    the samples.  Sums of NULL stay NULL so a group of only
     NULL amounts is told apart from 0 downstream.  Loaded billing has one row
     per sample and the mapping one row per sample number, so row counts are
     distinct sample counts.
@@ -83,7 +82,7 @@ def daily_activity(samples: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("samples"),
         F.sum("total_charges").alias("charges"),
         F.sum("total_payments").alias("payments"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
 
 
 def daily_in_period(daily: DataFrame, start, end) -> DataFrame:

@@ -36,6 +36,19 @@ class Domain:
         self.spark = spark
         self.tables_dir = tables_dir
         self._memo: dict = {}
+        self._persisted: list[DataFrame] = []
+
+    def persist(self, df: DataFrame) -> DataFrame:
+        """Keep ``df`` (memory, spilling to disk) while this Domain is current."""
+        self._persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    def release(self) -> None:
+        """Drop this Domain's cached frames (Spark matches cached scans by path,
+        so frames of a changed folder must not stay cached)."""
+        for df in self._persisted:
+            df.unpersist(blocking=False)
+        self._persisted.clear()
 
     def memo(self, key, build):
         """A frame (or group of frames) built once per Domain for ``key``."""
@@ -55,6 +68,8 @@ class Domain:
         signature = _folder_signature(spark, tables_dir)
         found = cls._shared.get(key)
         if found is None or found[0] != signature or found[1].spark is not spark:
+            if found is not None:
+                found[1].release()
             found = (signature, cls(spark, tables_dir))
             cls._shared[key] = found
         return found[1]
@@ -82,7 +97,7 @@ class Domain:
     def cogs_expense(self) -> DataFrame:
         """Cost pools; small (territories x months x types) and read by several
         branches of a report, so persisted."""
-        return costs.load_cogs_expense(self.raw(t.COST_SHEET)).persist(StorageLevel.MEMORY_AND_DISK)
+        return self.persist(costs.load_cogs_expense(self.raw(t.COST_SHEET)))
 
     @cached_property
     def pl_consolidated(self) -> DataFrame:
@@ -92,8 +107,7 @@ class Domain:
     def collectors(self) -> DataFrame:
         """Collectors; one row per workbook row, read by several branches of a
         report, so persisted."""
-        return costs.load_collectors(self.raw(t.COLLECTOR_SHEET), self.raw(t.PRACTICE_ALIASES)).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        return self.persist(costs.load_collectors(self.raw(t.COLLECTOR_SHEET), self.raw(t.PRACTICE_ALIASES)))
 
     @cached_property
     def samples(self) -> DataFrame:
@@ -103,4 +117,4 @@ class Domain:
     @cached_property
     def daily(self) -> DataFrame:
         """Attributed billing summed per practice, territory and day (persisted)."""
-        return prof.daily_activity(self.samples)
+        return self.persist(prof.daily_activity(self.samples))

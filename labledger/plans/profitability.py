@@ -10,7 +10,6 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,8 +76,8 @@ class _PeriodReport:
         Persisted: the live table reads them twice (practice rows and the
         TOTAL row), and they are small.
         """
-        return prof.profitability_rows(self.volume, self.rates, self.pools, self.counts,
-                                       self.collector_costs, self.match).persist(StorageLevel.MEMORY_AND_DISK)
+        return self.d.persist(prof.profitability_rows(self.volume, self.rates, self.pools, self.counts,
+                                                     self.collector_costs, self.match))
 
 
 def _report_for(d: Domain, p: Period) -> _PeriodReport:
