@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labledger.operators import accounts, billing, costs, mapping
+from labledger.operators import accounts, billing, costs, mapping, updates
 from labledger.plans.domain import Domain
 from labledger.sources import sinks
 from labledger.sources import tables as t
@@ -86,9 +86,40 @@ def load_pl_consolidated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Domain.of(spark, tables_dir).pl_consolidated
 
 
-def run_pl_load(spark: SparkSession, tables_dir: str, target_dir: str) -> str:
-    """Next ``pl_consolidated`` version: the workbook's years replaced, other years kept."""
-    return sinks.replace_partitions(Domain.of(spark, tables_dir).pl_consolidated, target_dir, "year")
+def run_pl_load(spark: SparkSession, tables_dir: str, target_dir: str, preview_rows: int = 10) -> dict:
+    """Next ``pl_consolidated`` version: the workbook's years replaced, other years kept.
+
+    Returns the new version's folder and a preview of its first rows in key order.
+    """
+    path = sinks.replace_partitions(Domain.of(spark, tables_dir).pl_consolidated, target_dir, "year")
+    stored = spark.read.parquet(path)
+    preview = costs.load_preview(stored, ["metric_type", "month_name", "year"], preview_rows).collect()
+    return {"path": path, "preview": [r.asDict() for r in preview]}
+
+
+def run_cost_load(spark: SparkSession, tables_dir: str, target_dir: str, preview_rows: int = 10) -> dict:
+    """Next ``cogs_expense`` version (a full replacement) and a preview in key order."""
+    path = sinks.replace_table(Domain.of(spark, tables_dir).cogs_expense, target_dir)
+    preview = costs.load_preview(spark.read.parquet(path), COGS_KEY_ORDER, preview_rows).collect()
+    return {"path": path, "preview": [r.asDict() for r in preview]}
+
+
+def run_collectors_load(spark: SparkSession, tables_dir: str, target_dir: str) -> dict:
+    """Next ``collectors`` version; report its distinct collectors and rows per territory."""
+    path = sinks.replace_table(Domain.of(spark, tables_dir).collectors, target_dir)
+    stored = spark.read.parquet(path)
+    names = costs.distinct_collectors(stored).collect()
+    per_territory = accounts.territory_distribution(stored).collect()
+    return {"path": path, "collectors": [r["collector"] for r in names],
+            "collector_count": names[0]["collector_count"] if names else 0,
+            "per_territory": [(r["territory"], r["accounts"]) for r in per_territory]}
+
+
+def run_practice_samples_load(spark: SparkSession, tables_dir: str, target_dir: str) -> str:
+    """Upsert the roster into the current ``practice_samples`` version; write the next one."""
+    d = Domain.of(spark, tables_dir)
+    current = sinks.read_current(spark, target_dir)
+    return sinks.replace_table(accounts.load_practice_samples(d.raw(t.PRACTICE_ROSTER), current), target_dir)
 
 
 def load_collectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,6 +175,25 @@ def run_mapping_load(spark: SparkSession, tables_dir: str, target_dir: str, inse
             "rows": spark.read.parquet(path).count()}
 
 
+def run_collector_requests(spark: SparkSession, tables_dir: str, account_data_dir: str,
+                           rejects_dir: str) -> dict:
+    """Apply flag and cost requests to the current ``account_data`` version (the
+    loaded extract when there is none yet): write the next version, append
+    rejected requests with their reason, and report requests that matched nothing."""
+    d = Domain.of(spark, tables_dir)
+    current = sinks.read_current(spark, account_data_dir)
+    current = d.account_data if current is None else current
+    requests = d.raw(t.COLLECTOR_REQUESTS)
+    flags = updates.set_collector_flag(current, requests)
+    cost = updates.update_collector_cost(flags.snapshot, requests)
+    path = sinks.replace_table(cost.snapshot, account_data_dir)
+    rejected = flags.rejected.unionByName(cost.rejected)
+    sinks.append_rows(rejected, rejects_dir)
+    return {"path": path, "rejected": rejected.count(),
+            "flags_not_found": [r["practice_name"] for r in flags.not_found.collect()],
+            "costs_not_found": [(r["practice_name"], r["territory"]) for r in cost.not_found.collect()]}
+
+
 def write_loaded_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Write the next version of every loaded table under ``out_dir``; return their folders."""
     d = Domain.of(spark, tables_dir)

@@ -27,8 +27,8 @@ def test_billing_load_writes_table_and_quarantine(spark, data_root):
 def test_reloads_write_new_versions(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
     out = tempfile.mkdtemp(prefix="labledger-load-")
-    first = loads.run_pl_load(spark, tables_dir, os.path.join(out, "pl"))
-    second = loads.run_pl_load(spark, tables_dir, os.path.join(out, "pl"))
+    first = loads.run_pl_load(spark, tables_dir, os.path.join(out, "pl"))["path"]
+    second = loads.run_pl_load(spark, tables_dir, os.path.join(out, "pl"))["path"]
     assert first != second
     a, b = spark.read.parquet(first), spark.read.parquet(second)
     assert a.count() == b.count() and a.exceptAll(b.select(*a.columns)).count() == 0
@@ -37,3 +37,28 @@ def test_reloads_write_new_versions(spark, data_root):
     mapping = loads.run_mapping_load(spark, tables_dir, os.path.join(out, "mapping"))
     assert {p["column_name"] for p in mapping["profile"]} >= {"acct_no", "rep", "terr", "rgn"}
     assert mapping["rows"] == loads.load_account_mapping(spark, tables_dir).count()
+
+
+def test_cost_collector_and_roster_runs(spark, data_root):
+    tables_dir = os.path.join(data_root, "odd")
+    out = tempfile.mkdtemp(prefix="labledger-load-")
+    cost = loads.run_cost_load(spark, tables_dir, os.path.join(out, "cogs_expense"))
+    assert [p["position"] for p in cost["preview"]] == list(range(1, len(cost["preview"]) + 1))
+    coll = loads.run_collectors_load(spark, tables_dir, os.path.join(out, "collectors"))
+    assert coll["collector_count"] == len([c for c in coll["collectors"] if c is not None])
+    pl = loads.run_pl_load(spark, tables_dir, os.path.join(out, "pl"))
+    assert pl["preview"] and pl["preview"][0]["total_rows"] == spark.read.parquet(pl["path"]).count()
+    first = loads.run_practice_samples_load(spark, tables_dir, os.path.join(out, "practice_samples"))
+    again = loads.run_practice_samples_load(spark, tables_dir, os.path.join(out, "practice_samples"))
+    a, b = spark.read.parquet(first), spark.read.parquet(again)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_collector_request_run(spark, data_root):
+    tables_dir = os.path.join(data_root, "odd")
+    out = tempfile.mkdtemp(prefix="labledger-req-")
+    report = loads.run_collector_requests(spark, tables_dir, os.path.join(out, "account_data"),
+                                          os.path.join(out, "rejects"))
+    assert spark.read.parquet(os.path.join(out, "rejects")).count() == report["rejected"] > 0
+    snapshot = spark.read.parquet(report["path"])
+    assert snapshot.count() == loads.load_account_data(spark, tables_dir).count()
