@@ -141,11 +141,18 @@ def billing_outcomes(extract: DataFrame) -> DataFrame:
     ``loaded`` for the row kept for its sample, ``superseded`` when another
     row of the sample was chosen, and for a chosen row that is dropped
     ``no_placement_date`` or ``no_service_date``.  Exact copies count once.
+
+    The best order per sample is a partial aggregate (small shuffle); the
+    rows are then shuffled once by sample -- a NULL sample number is its own
+    key -- and, because copies share their sample, de-duplicated within that
+    same partitioning.
     """
     clean = clean_billing_rows(extract)
-    rows = clean.dropDuplicates(["source_file", "row_no"]).withColumn("_order", winner_order())
-    best = rows.groupBy(F.col(KEY).alias("_key")).agg(F.max("_order").alias("_best"))
-    joined = rows.join(best, F.col(KEY).eqNullSafe(F.col("_key")), "inner")
+    sample = F.struct(F.col(KEY).isNull().alias("n"), F.coalesce(F.col(KEY), F.lit("")).alias("k"))
+    rows = clean.withColumn("_order", winner_order()).withColumn("_sample", sample)
+    best = rows.groupBy(F.col("_sample").alias("_b_sample")).agg(F.max("_order").alias("_best"))
+    joined = rows.join(best, F.col("_sample") == F.col("_b_sample")).dropDuplicates(
+        ["_sample", "source_file", "row_no"])
     outcome = (
         F.when(F.col("_order") != F.col("_best"), F.lit(OUTCOME_SUPERSEDED))
         .when(F.col(TIMESTAMP_COLUMN).isNull(), F.lit(OUTCOME_NO_PLACEMENT))
