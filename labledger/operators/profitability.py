@@ -173,6 +173,16 @@ def cost_pools_for_month(cogs_expense: DataFrame, first_month) -> DataFrame:
     ).select(F.lit(first_month).alias(P), "territory", "cogs_pool", "expense_pool")
 
 
+def cost_pools_for_months(cogs_expense: DataFrame, months: list, period_start) -> DataFrame:
+    """Pools summed over every month of a period (NULL where a territory has no
+    row of that type in any of them), tagged with ``period_start``."""
+    labels = [m.strftime("%B %Y") for m in months]
+    return cogs_expense.where(F.col("month_year").isin(labels)).groupBy("territory").agg(
+        F.sum(F.when(F.col("expense_type") == COGS, F.col("amount"))).alias("cogs_pool"),
+        F.sum(F.when(F.col("expense_type") == EXPENSE, F.col("amount"))).alias("expense_pool"),
+    ).select(F.lit(period_start).alias(P), "territory", "cogs_pool", "expense_pool")
+
+
 def attach_cost_pools(pools: DataFrame, volume: DataFrame) -> DataFrame:
     """Pools of every territory present in the pools or in the volume rows."""
     terr = volume.select(F.col(P).alias("_v_period"), F.col("territory").alias("_v_territory")).distinct()
@@ -204,7 +214,8 @@ def _needle_grams(text: Column) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), n - size + 1), lambda i: F.substring(text, i, size)))
 
 
-def match_collector(practice_names: DataFrame, collectors: DataFrame) -> DataFrame:
+def match_collector(practice_names: DataFrame, collectors: DataFrame,
+                    month_col: str = "june_amount") -> DataFrame:
     """Each practice's collector row: the lowest ``id`` whose ``practice`` contains the name.
 
     Containment is literal and case-sensitive (``%`` and ``_`` are ordinary
@@ -216,12 +227,12 @@ def match_collector(practice_names: DataFrame, collectors: DataFrame) -> DataFra
     exactly, so the result equals the full comparison.  An empty name is
     contained in every row.  Output ``(practice_name, collector,
     collector_cost)``: ``Y`` when the row's collector is neither NULL nor
-    empty, cost its ``june_amount`` (0 without a match); a NULL name gets
-    ``N`` and 0.
+    empty, cost its amount of ``month_col`` (June by default; 0 without a
+    match); a NULL name gets ``N`` and 0.
     """
     names = practice_names.select("practice_name").distinct()
     rows = collectors.where(F.col("practice").isNotNull()).select(
-        "id", "practice", "collector", "june_amount"
+        "id", "practice", "collector", F.col(month_col).alias("june_amount")
     )
     index = rows.select("id", "practice", "collector", "june_amount",
                         F.explode(_haystack_grams(F.col("practice"))).alias("_gram"))

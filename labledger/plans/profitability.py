@@ -18,8 +18,6 @@ from labledger.functions.periods import Period, resolve_calendar
 from labledger.operators import accounts
 from labledger.operators import profitability as prof
 from labledger.operators import rates
-from labledger.operators.costs import EXPENSE
-from labledger.functions.dates import month_label
 from labledger.plans.domain import Domain
 
 P = prof.P
@@ -52,22 +50,50 @@ def _rates_for(d: Domain, p: Period) -> DataFrame:
     return rates.collection_rate(_monthly(d), p.first_month).withColumn(P, F.lit(p.first_month))
 
 
+COLLECTOR_MONTHS = {"march": "march_amount", "april": "april_amount", "may": "may_amount",
+                    "june": "june_amount"}
+
+
+def _collector_column(month: str) -> str:
+    if month.lower() not in COLLECTOR_MONTHS:
+        raise ValueError(f"collector costs exist for {sorted(COLLECTOR_MONTHS)}, not {month!r}")
+    return COLLECTOR_MONTHS[month.lower()]
+
+
+def _months_of(p: Period) -> list[date]:
+    months, m = [], p.first_month
+    while m <= p.end:
+        months.append(m)
+        m = date(m.year + (m.month == 12), m.month % 12 + 1, 1)
+    return months
+
+
 class _PeriodReport:
     """The shared frames of one report period (or of every month/quarter).
 
     Everything is derived from the persisted daily pre-aggregate, so the
-    billing extract is loaded once per report.
+    billing extract is loaded once per report.  A single period is charged
+    with the pools of its first month (``cost_months="first"``) or of all
+    its months (``"all"``); collector costs are those of ``collector_month``.
     """
 
-    def __init__(self, d: Domain, tagged_daily: DataFrame, rate_frame: DataFrame, first_month=None):
+    def __init__(self, d: Domain, tagged_daily: DataFrame, rate_frame: DataFrame, period: Period | None = None,
+                 cost_months: str = "first", collector_month: str = "june"):
         self.d = d
+        self.month_col = _collector_column(collector_month)
         self.volume = prof.volume_from_daily(tagged_daily)
         self.counts = prof.counts_from_daily(tagged_daily)
-        self.pools = (prof.cost_pools_for_month(d.cogs_expense, first_month) if first_month is not None
-                      else prof.cost_pools(d.cogs_expense, self.volume))
+        if period is None:
+            self.pools = prof.cost_pools(d.cogs_expense, self.volume)
+        elif cost_months == "first":
+            self.pools = prof.cost_pools_for_month(d.cogs_expense, period.first_month)
+        elif cost_months == "all":
+            self.pools = prof.cost_pools_for_months(d.cogs_expense, _months_of(period), period.first_month)
+        else:
+            raise ValueError(f"cost_months is 'first' or 'all', not {cost_months!r}")
         self.rates = rate_frame
-        self.collector_costs = prof.territory_collector_costs(d.collectors)
-        self.match = prof.match_collector(self.volume.select("practice_name"), d.collectors)
+        self.collector_costs = prof.territory_collector_costs(d.collectors, self.month_col)
+        self.match = prof.match_collector(self.volume.select("practice_name"), d.collectors, self.month_col)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -80,14 +106,15 @@ class _PeriodReport:
                                                      self.collector_costs, self.match))
 
 
-def _report_for(d: Domain, p: Period) -> _PeriodReport:
-    return d.memo(("period", p.start, p.end),
-                  lambda: _PeriodReport(d, _daily(d, p), _rates_for(d, p), p.first_month))
+def _report_for(d: Domain, p: Period, cost_months: str = "first", collector_month: str = "june") -> _PeriodReport:
+    return d.memo(("period", p.start, p.end, cost_months, collector_month.lower()),
+                  lambda: _PeriodReport(d, _daily(d, p), _rates_for(d, p), p, cost_months, collector_month))
 
 
-def _single(d: Domain, period: str, as_of) -> tuple[Period, _PeriodReport]:
+def _single(d: Domain, period: str, as_of, cost_months: str = "first",
+            collector_month: str = "june") -> tuple[Period, _PeriodReport]:
     p = _period(period, as_of)
-    return p, _report_for(d, p)
+    return p, _report_for(d, p, cost_months, collector_month)
 
 
 def attribute_samples(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
@@ -209,9 +236,15 @@ def expense_per_sample(spark: SparkSession, tables_dir: str, period: str = DEFAU
 
 
 def practice_profitability(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
-                           as_of: date | str | None = None) -> DataFrame:
-    """The practice profitability report of one period."""
-    _, r = _single(Domain.of(spark, tables_dir), period, as_of)
+                           as_of: date | str | None = None, cost_months: str = "first",
+                           collector_month: str = "june") -> DataFrame:
+    """The practice profitability report of one period.
+
+    ``cost_months="all"`` charges a quarter or year to date with the pools of
+    all its months instead of its first; ``collector_month`` picks the
+    collector amounts (March to June).
+    """
+    _, r = _single(Domain.of(spark, tables_dir), period, as_of, cost_months, collector_month)
     return prof.present_profitability(r.rows)
 
 
@@ -223,27 +256,26 @@ def territory_profitability(spark: SparkSession, tables_dir: str, period: str =
 
 
 def _totals(d: Domain, p: Period, r: _PeriodReport) -> DataFrame:
-    label = month_label(F.lit(p.first_month))
-    pools_total = d.cogs_expense.where(
-        (F.col("month_year") == label) & (F.col("expense_type") == EXPENSE)
-    ).select(F.sum("amount")).scalar()
-    collectors_total = d.collectors.select(F.sum("june_amount")).scalar()
+    pools_total = r.pools.select(F.sum("expense_pool")).scalar()
+    collectors_total = d.collectors.select(F.sum(r.month_col)).scalar()
     return prof.profitability_totals(r.rows, pools_total, collectors_total)
 
 
 def profitability_totals(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
-                         as_of: date | str | None = None) -> DataFrame:
+                         as_of: date | str | None = None, cost_months: str = "first",
+                         collector_month: str = "june") -> DataFrame:
     """The TOTAL row of the practice profitability report."""
     d = Domain.of(spark, tables_dir)
-    p, r = _single(d, period, as_of)
+    p, r = _single(d, period, as_of, cost_months, collector_month)
     return _totals(d, p, r)
 
 
 def account_table_live(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
-                       as_of: date | str | None = None) -> DataFrame:
+                       as_of: date | str | None = None, cost_months: str = "first",
+                       collector_month: str = "june") -> DataFrame:
     """Practice rows followed by their TOTAL row, collection percentages as text."""
     d = Domain.of(spark, tables_dir)
-    p, r = _single(d, period, as_of)
+    p, r = _single(d, period, as_of, cost_months, collector_month)
     rows = prof.present_profitability(r.rows).withColumn(
         "collection_pct", percent_text(F.col("collection_pct"), 0)).withColumn("_block", F.lit(0))
     total = _totals(d, p, r).select(

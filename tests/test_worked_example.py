@@ -125,3 +125,13 @@ def test_every_month_equals_single_runs(spark, worked):
     assert set(june) == set(single)
     for k, r in single.items():
         assert {c: june[k][c] for c in COLUMNS} == {c: r[c] for c in COLUMNS}
+
+
+def test_quarter_with_all_cost_months_and_collector_month(spark, worked):
+    # Q2 holds K1-K5 and H1; only May and June have pools in the made-up sheet.
+    first = pp.profitability_totals(spark, worked, period="q2_2025").collect()[0]
+    assert first["sales_expense"] == 0 and first["cogs"] == 0
+    every = pp.profitability_totals(spark, worked, period="q2_2025", cost_months="all").collect()[0]
+    assert every["sales_expense"] == 805 + 205 and every["cogs"] == 400 + 70
+    march = {r["practice"]: r for r in pp.practice_profitability(spark, worked, collector_month="march").collect()}
+    assert march["Aspen"]["collector"] == "Y" and march["Aspen"]["collector_cost"] == 1.0
