@@ -24,8 +24,12 @@ def in_months(pl: DataFrame, p: Period) -> DataFrame:
     return pl.where(ym.between(lo, hi))
 
 
-def pl_period_summary(pl: DataFrame, p: Period) -> DataFrame:
-    """One row of period totals with placed volume per day and revenue per placed unit."""
+def pl_period_summary(pl: DataFrame, p: Period, days: int | None = None) -> DataFrame:
+    """One row of period totals with placed volume per day and revenue per placed unit.
+
+    ``days`` defaults to the calendar days of the period (to ``as_of`` for
+    year to date); pass a number to divide by a fixed day count instead.
+    """
     rows = in_months(pl, p)
     agg = rows.agg(
         _metric_sum(REVENUE).alias("total_revenue"), _metric_sum(COGS).alias("total_cogs"),
@@ -33,7 +37,7 @@ def pl_period_summary(pl: DataFrame, p: Period) -> DataFrame:
         _metric_sum(NET_OPERATING_INCOME).alias("net_operating_income"),
         _metric_sum(PLACED).alias("total_placed"),
     )
-    days = F.lit(p.days).cast("int")
+    days = F.lit(days if days is not None else p.days).cast("int")
     per_placed = safe_ratio(F.col("total_revenue"), F.col("total_placed"))
     return agg.select("*", days.alias("days"), (F.col("total_placed") / days).alias("spd"),
                       per_placed.alias("bps"), per_placed.alias("rps"))

@@ -167,9 +167,9 @@ def performance_brief(spark: SparkSession, tables_dir: str, tokens: list[str] |
 # -- company P&L -------------------------------------------------------------
 
 def pl_period_summary(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
-                      as_of: date | str | None = None) -> DataFrame:
+                      as_of: date | str | None = None, days: int | None = None) -> DataFrame:
     """Company P&L totals of a period with placed per day and revenue per placed unit."""
-    return pl.pl_period_summary(Domain.of(spark, tables_dir).pl_consolidated, resolve_calendar(period, as_of))
+    return pl.pl_period_summary(Domain.of(spark, tables_dir).pl_consolidated, resolve_calendar(period, as_of), days)
 
 
 def pl_monthly_trend(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
