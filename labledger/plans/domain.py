@@ -61,8 +61,10 @@ class Domain:
         """The session's Domain of a folder, reused while the folder is unchanged.
 
         Jobs of one session then share the same scans and derived frames
-        (already analyzed, and cached where persisted); any added, removed or
-        rewritten table gives a new Domain.
+        (already analyzed, and cached where persisted).  The folder's entries
+        are listed on every call; a table added, removed or rewritten at the
+        top of the folder (name, size or modification time changed) gives a
+        new Domain and releases the old one's cached frames.
         """
         key = (id(spark), tables_dir)
         signature = _folder_signature(spark, tables_dir)
@@ -77,10 +79,6 @@ class Domain:
     def raw(self, name: str) -> DataFrame:
         return t.read_table(self.spark, self.tables_dir, name)
 
-    def extract(self, name: str) -> DataFrame:
-        """A large raw extract (the same scan as :meth:`raw`)."""
-        return self.raw(name)
-
     @cached_property
     def sample_billing(self) -> DataFrame:
         return billing.load_sample_billing(self.raw(t.BILLING_EXTRACT))
