@@ -93,3 +93,26 @@ def test_billing_winner_and_partitioning(spark):
     assert by_row[("b_01.xlsx", 4)] == "no_service_date" and len(by_row) == 10
     loaded = billing.load_sample_billing(raw).where(F.col("client_account_number") == "S5").collect()[0]
     assert loaded["billed_date"] == dt.date(2025, 7, 1)
+
+
+def test_allocations_sum_to_the_pools(spark, data_root):
+    import os
+
+    from labledger.plans import profitability as pp
+
+    base = os.path.join(data_root, "sf0.01")
+    pools = {r["territory"]: r for r in pp.attach_cost_pools(spark, base).collect()}
+    counts = {r["territory"]: r["total_samples"] for r in pp.territory_sample_counts(spark, base).collect()}
+    cogs, expense = {}, {}
+    for r in pp.allocate_cogs(spark, base).collect():
+        cogs[r["territory"]] = cogs.get(r["territory"], 0.0) + r["cogs"]
+    for r in pp.allocate_sales_expense(spark, base).collect():
+        expense[r["territory"]] = expense.get(r["territory"], 0.0) + r["sales_expense"]
+    checked = 0
+    for territory, n in counts.items():
+        pool = pools.get(territory)
+        if n > 0 and pool is not None:
+            assert abs(cogs[territory] - float(pool["cogs_pool"] or 0)) < 1e-6
+            assert abs(expense[territory] - float(pool["expense_pool"] or 0)) < 1e-6
+            checked += 1
+    assert checked > 0
