@@ -169,3 +169,9 @@ def split_rejects(extract: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     rejected = outcomes.where(F.col("outcome") != OUTCOME_LOADED)
     counts = outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
     return load_sample_billing(extract), rejected, counts
+
+
+def outcomes_by_file(outcomes: DataFrame) -> DataFrame:
+    """Rows per (extract file, outcome) -- a bad monthly file stands out by its
+    share of rejected rows.  One row per file and outcome present."""
+    return outcomes.groupBy("source_file", "outcome").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))

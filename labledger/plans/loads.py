@@ -30,6 +30,11 @@ def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return billing.billing_outcomes(Domain.of(spark, tables_dir).raw(t.BILLING_EXTRACT))
 
 
+def billing_rejects_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw billing rows per extract file and load outcome."""
+    return billing.outcomes_by_file(billing.billing_outcomes(Domain.of(spark, tables_dir).raw(t.BILLING_EXTRACT)))
+
+
 def run_billing_load(spark: SparkSession, tables_dir: str, target_dir: str, quarantine_dir: str) -> dict:
     """Write ``sample_billing`` partitioned by placement month and quarantine
     rejected rows with their reason; return rows read, loaded and dropped."""

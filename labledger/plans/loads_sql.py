@@ -240,3 +240,6 @@ FROM (
   SELECT *, row_number() OVER (PARTITION BY account_number ORDER BY source_file) AS first_file
   FROM mapping_clean
 ) WHERE first_file = 1"""
+
+BILLING_REJECTS_BY_FILE_SQL = "WITH split AS (" + SPLIT_REJECTS_SQL + """)
+SELECT source_file, outcome, count(*) AS rows FROM split GROUP BY source_file, outcome"""

@@ -28,6 +28,7 @@ CASES = [
     (loads.existing_keys, loads_sql.EXISTING_KEYS_SQL),
     (loads.load_account_mapping, loads_sql.LOAD_ACCOUNT_MAPPING_SQL),
     (loads.insert_new_mappings, loads_sql.INSERT_NEW_MAPPINGS_SQL),
+    (loads.billing_rejects_by_file, loads_sql.BILLING_REJECTS_BY_FILE_SQL),
     (profitability.attribute_samples, profitability_sql.ATTRIBUTE_SAMPLES_SQL),
     (profitability.practice_volume, profitability_sql.PRACTICE_VOLUME_SQL),
     (profitability.territory_sample_counts, profitability_sql.TERRITORY_SAMPLE_COUNTS_SQL),
