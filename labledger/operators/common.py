@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labledger.functions.text import normalize_header
+from labledger.session import checkpoint_root
 
 # Load order of a raw extract: its file, then the 1-based row in the file.
 LOAD_ORDER = ("source_file", "row_no")
@@ -83,9 +84,12 @@ def global_positions(df: DataFrame, order: list[Column], position_col: str = "po
     taken right after the sort carries the partition index in its upper
     bits.  Row counts per partition (one row each) give every partition its
     offset, and a row's position is its offset plus its place in the
-    partition.
+    partition.  The sorted, numbered rows are checkpointed to the session's
+    checkpoint folder first, so the counts and the rows come from one and the
+    same sort even if a task is re-run.
     """
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
+    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     pid = F.shiftright(F.col("_mid"), 33)
     counts = ordered.groupBy(pid.alias("_pid")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))

@@ -116,3 +116,14 @@ def test_allocations_sum_to_the_pools(spark, data_root):
             assert abs(expense[territory] - float(pool["expense_pool"] or 0)) < 1e-6
             checked += 1
     assert checked > 0
+
+
+def test_global_positions_number_rows_in_order(spark):
+    from labledger.operators.common import global_positions
+
+    rows = [(i, (i * 7919) % 1000, None if i % 13 == 0 else f"k{i % 17}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "id int, score int, tag string").repartition(7)
+    out = global_positions(df, [F.col("score").desc(), F.col("id").asc()]).collect()
+    got = sorted((r["position"], r["id"]) for r in out)
+    want = [(n + 1, i) for n, (i, _, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))]
+    assert got == want
