@@ -33,10 +33,6 @@ def money_sql(column: str, dtype: str = MONEY) -> str:
     return f"TRY_CAST(CASE WHEN isnan({v}) THEN NULL ELSE {v} END AS {dtype})"
 
 
-def as_double(c: Column) -> Column:
-    return c.cast("double")
-
-
 def safe_ratio(a: Column, b: Column, default: float = 0.0) -> Column:
     """``a / b`` when ``b`` is positive, else ``default`` (0)."""
     return F.when(b > 0, F.try_divide(a.cast("double"), b.cast("double"))).otherwise(
@@ -60,11 +56,6 @@ def round_to_int(x: Column) -> Column:
     return F.rint(x.cast("double")).cast("int")
 
 
-def zero_if_null(c: Column, dtype: str | None = None) -> Column:
-    out = F.coalesce(c, F.lit(0))
-    return out.cast(dtype) if dtype else out
-
-
 def percent_text(x: Column, decimals: int) -> Column:
     """``65%`` or ``59.7%``: a number already rounded, followed by ``%``."""
     if decimals == 0:

@@ -21,14 +21,6 @@ def load_order(df: DataFrame) -> Column:
     return F.struct(*[F.col(c) for c in LOAD_ORDER])
 
 
-def null_safe_join_cond(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def keep_last(df: DataFrame, keys: list[str], order: Column, cols: list[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order``.
 

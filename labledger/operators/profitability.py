@@ -117,11 +117,6 @@ def in_period(samples: DataFrame, start, end) -> DataFrame:
     )
 
 
-def by_calendar_unit(samples: DataFrame, unit: str = "month") -> DataFrame:
-    """Every sample tagged with the first day of its month or quarter."""
-    return samples.withColumn(P, F.trunc(F.to_date(F.col("placement_date")), unit))
-
-
 def practice_volume(tagged: DataFrame, distinct_samples: bool = False) -> DataFrame:
     """``placed`` (NULL as 0) and ``sample_count`` per (period, practice, territory).
 

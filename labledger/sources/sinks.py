@@ -22,11 +22,6 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
-    return fs.exists(hpath)
-
-
 def complete_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
     """Names of ``root``'s sub-folders starting with ``prefix`` whose write completed."""
     fs, hpath, jvm = _fs(spark, root)

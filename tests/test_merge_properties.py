@@ -66,3 +66,28 @@ def test_upsert_is_idempotent_and_nulls_overwrite(spark):
     got = {r["sample_number"]: (r["practice_name"], r["territory"]) for r in once.collect()}
     assert got == {"S1": ("Cedar", "West"), "S2": (None, None), "S3": ("Dogwood", None)}
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+
+
+def test_existing_keys_and_insert_new_only(spark):
+    from labledger.operators.merge import existing_keys, insert_new_only
+
+    target = spark.createDataFrame([("A1", "North"), ("A2", "South")], "account_number string, territory string")
+    source = spark.createDataFrame([("A2", "West"), ("A3", "East"), ("A3", "East")],
+                                   "account_number string, territory string")
+    assert {r["account_number"] for r in existing_keys(target, source, "account_number").collect()} == {"A2"}
+    merged = {(r["account_number"], r["territory"]) for r in insert_new_only(target, source, "account_number").collect()}
+    assert merged == {("A1", "North"), ("A2", "South"), ("A3", "East")}
+
+
+def test_write_loaded_tables(spark, data_root):
+    import os
+    import tempfile
+
+    from labledger.plans import loads
+
+    out = tempfile.mkdtemp(prefix="labledger-all-")
+    paths = loads.write_loaded_tables(spark, os.path.join(data_root, "sf0.001"), out)
+    assert set(paths) == {"sample_billing", "account_data", "practice_samples", "cogs_expense",
+                          "pl_consolidated", "collectors"}
+    assert spark.read.parquet(paths["account_data"]).count() == loads.load_account_data(
+        spark, os.path.join(data_root, "sf0.001")).count()
