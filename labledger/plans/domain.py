@@ -4,17 +4,25 @@ The raw tables are what the loaders receive; the loaded tables
 (``sample_billing``, ``account_data`` ...) are computed from them by the
 loader operators, lazily, so a report is one plan from the raw scans to its
 result and Catalyst prunes every column the report does not need.
+
+When the session sets ``labledger.loaded.dir`` to a folder written by
+``plans.loads.write_loaded_tables``, the loaded tables are read from there
+instead (their newest versions), and period jobs read only the
+``placement_month`` partitions of ``sample_billing`` they need.
 """
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labledger.operators import accounts, billing, costs
 from labledger.operators import profitability as prof
+from labledger.sources import sinks
 from labledger.sources import tables as t
 
 
@@ -27,17 +35,40 @@ def _folder_signature(spark: SparkSession, tables_dir: str) -> tuple:
                         for st in fs.listStatus(path)))
 
 
+LOADED_DIR_SETTING = "labledger.loaded.dir"
+
+
 class Domain:
     """Lazy loaded tables over one tables folder."""
 
     _shared: dict = {}
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, loaded_dir: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.loaded_dir = loaded_dir
         self._memo: dict = {}
         self._persisted: list[DataFrame] = []
 
+    def stored(self, name: str) -> DataFrame | None:
+        """Newest version of a stored loaded table, when a loaded folder is set."""
+        if not self.loaded_dir:
+            return None
+        return sinks.read_current(self.spark, os.path.join(self.loaded_dir, name))
+
+    def billing_between(self, start, end) -> DataFrame:
+        """``sample_billing`` rows placed in ``[start, end]`` (calendar days).
+
+        From a stored table only the placement months of the range are read.
+        """
+        day = F.to_date(F.col("placement_date"))
+        stored = self.stored("sample_billing")
+        if stored is not None and "placement_month" in stored.columns:
+            months = F.col("placement_month").between(F.lit(start.replace(day=1)), F.lit(end.replace(day=1)))
+            return stored.where(months & day.between(F.lit(start), F.lit(end))).select(
+                *billing.SAMPLE_BILLING_COLUMNS)
+        return self.sample_billing.where(day.between(F.lit(start), F.lit(end)))
+
     def persist(self, df: DataFrame) -> DataFrame:
         """Keep ``df`` (memory, spilling to disk) while this Domain is current."""
         self._persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
@@ -66,13 +97,17 @@ class Domain:
         top of the folder (name, size or modification time changed) gives a
         new Domain and releases the old one's cached frames.
         """
-        key = (id(spark), tables_dir)
+        loaded_dir = spark.conf.get(LOADED_DIR_SETTING, None) or None
+        key = (id(spark), tables_dir, loaded_dir)
         signature = _folder_signature(spark, tables_dir)
+        if loaded_dir:
+            signature += tuple(_folder_signature(spark, os.path.join(loaded_dir, n))
+                               for n in sinks.complete_children_any(spark, loaded_dir, ""))
         found = cls._shared.get(key)
         if found is None or found[0] != signature or found[1].spark is not spark:
             if found is not None:
                 found[1].release()
-            found = (signature, cls(spark, tables_dir))
+            found = (signature, cls(spark, tables_dir, loaded_dir))
             cls._shared[key] = found
         return found[1]
 
@@ -81,31 +116,46 @@ class Domain:
 
     @cached_property
     def sample_billing(self) -> DataFrame:
+        stored = self.stored("sample_billing")
+        if stored is not None:
+            return stored.select(*billing.SAMPLE_BILLING_COLUMNS)
         return billing.load_sample_billing(self.raw(t.BILLING_EXTRACT))
 
     @cached_property
     def account_data(self) -> DataFrame:
+        stored = self.stored("account_data")
+        if stored is not None:
+            return stored.select(*accounts.ACCOUNT_DATA_COLUMNS)
         return accounts.load_account_data(self.raw(t.ACCOUNT_EXTRACT))
 
     @cached_property
     def practice_samples(self) -> DataFrame:
+        stored = self.stored("practice_samples")
+        if stored is not None:
+            return stored.select(*accounts.PRACTICE_SAMPLES_COLUMNS)
         return accounts.load_practice_samples(self.raw(t.PRACTICE_ROSTER))
 
     @cached_property
     def cogs_expense(self) -> DataFrame:
         """Cost pools; small (territories x months x types) and read by several
         branches of a report, so persisted."""
-        return self.persist(costs.load_cogs_expense(self.raw(t.COST_SHEET)))
+        stored = self.stored("cogs_expense")
+        return self.persist(stored if stored is not None else costs.load_cogs_expense(self.raw(t.COST_SHEET)))
 
     @cached_property
     def pl_consolidated(self) -> DataFrame:
+        stored = self.stored("pl_consolidated")
+        if stored is not None:
+            return stored.select("metric_type", "month_name", "year", "month_number", "amount")
         return costs.load_pl_consolidated(self.raw(t.PL_SHEET))
 
     @cached_property
     def collectors(self) -> DataFrame:
         """Collectors; one row per workbook row, read by several branches of a
         report, so persisted."""
-        return self.persist(costs.load_collectors(self.raw(t.COLLECTOR_SHEET), self.raw(t.PRACTICE_ALIASES)))
+        stored = self.stored("collectors")
+        return self.persist(stored if stored is not None
+                            else costs.load_collectors(self.raw(t.COLLECTOR_SHEET), self.raw(t.PRACTICE_ALIASES)))
 
     @cached_property
     def samples(self) -> DataFrame:

@@ -29,7 +29,8 @@ def _period(period: str, as_of) -> Period:
 
 
 def _tagged(d: Domain, p: Period, territory: str = "all") -> DataFrame:
-    tagged = prof.in_period(d.samples, p.start, p.end)
+    attributed = prof.attribute_samples(d.billing_between(p.start, p.end), d.account_data)
+    tagged = prof.in_period(attributed, p.start, p.end)
     if territory != "all":
         tagged = tagged.where(F.col("territory") == territory)
     return tagged

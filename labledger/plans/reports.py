@@ -22,12 +22,19 @@ DEFAULT_PERIOD = "june_2025"
 
 # -- period tagging --------------------------------------------------------
 
+def _billing_in(d: Domain, periods) -> DataFrame:
+    """Loaded billing placed within the span of the periods (pruned when stored)."""
+    return d.billing_between(min(p.start for p in periods), max(p.end for p in periods)).select(
+        "client_account_number", "placement_date")
+
+
 def tag_calendar_periods(spark: SparkSession, tables_dir: str, tokens: list[str] | None = None,
                          as_of: date | str | None = None) -> DataFrame:
     """Every loaded sample tagged with each calendar period containing its placement day."""
     tokens = tokens or default_calendar_tokens(2025)
-    periods = periods_frame(spark, [resolve_calendar(tok, as_of) for tok in tokens])
-    sb = Domain.of(spark, tables_dir).sample_billing.select("client_account_number", "placement_date")
+    resolved = [resolve_calendar(tok, as_of) for tok in tokens]
+    periods = periods_frame(spark, resolved)
+    sb = _billing_in(Domain.of(spark, tables_dir), resolved)
     return tagging.tag_periods(sb, periods).select("period", "period_start", "period_end",
                                                    "client_account_number")
 
@@ -36,8 +43,9 @@ def tag_relative_periods(spark: SparkSession, tables_dir: str, tokens: list[str]
                          as_of: date | str | None = None) -> DataFrame:
     """Every loaded sample tagged with previous month, current month, QTD and YTD."""
     tokens = tokens or ["previous_month", "current_month", "qtd", "ytd"]
-    periods = periods_frame(spark, [resolve_relative(tok, as_of) for tok in tokens])
-    sb = Domain.of(spark, tables_dir).sample_billing.select("client_account_number", "placement_date")
+    resolved = [resolve_relative(tok, as_of) for tok in tokens]
+    periods = periods_frame(spark, resolved)
+    sb = _billing_in(Domain.of(spark, tables_dir), resolved)
     return tagging.tag_periods(sb, periods).select("period", "period_start", "period_end",
                                                    "client_account_number")
 
@@ -215,9 +223,7 @@ def practice_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _fallback(d: Domain, period: str, as_of) -> DataFrame:
     p = resolve_calendar(period, as_of)
-    day = F.to_date(F.col("placement_date"))
-    in_period = d.sample_billing.where(day.between(F.lit(p.start), F.lit(p.end)))
-    return payer.billing_by_fallback_key(d.account_data, in_period)
+    return payer.billing_by_fallback_key(d.account_data, d.billing_between(p.start, p.end))
 
 
 def billing_by_fallback_key(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
