@@ -137,10 +137,12 @@ def shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
         whole = [sequences(hashes[words.first[i]:words.first[i + 1]], int(counts[i]))[0] for i in short]
         values = np.concatenate([values, mix(np.array(whole, np.uint64) + counts[short].astype(np.uint64))])
         texts = np.concatenate([texts, short])
-    order = np.argsort(mix(values + texts.astype(np.uint64) * np.uint64(_BASE)), kind="stable")
-    values, texts = values[order], texts[order]
-    keep = np.ones(len(values), bool)
-    keep[1:] = (values[1:] != values[:-1]) | (texts[1:] != texts[:-1])
+    order = np.argsort(mix(values + texts.astype(np.uint64) * np.uint64(_BASE)))
+    new = np.ones(len(values), bool)
+    new[1:] = (values[order[1:]] != values[order[:-1]]) | (texts[order[1:]] != texts[order[:-1]])
+    keep = np.sort(order[new])
     values, texts = values[keep], texts[keep]
-    order = np.argsort(texts, kind="stable")
-    return values[order], texts[order]
+    if len(short):
+        order = np.argsort(texts, kind="stable")
+        values, texts = values[order], texts[order]
+    return values, texts
