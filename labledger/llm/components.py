@@ -16,7 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     rounds grows with the logarithm of the longest chain, and the links never
     grow in number.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = keep_in_place(
+        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     lowest = F.least("a", F.min("b").over(Window.partitionBy("a"))).alias("root")
     before = None
     while True:
