@@ -80,26 +80,12 @@ def territory_practice_counts(account_data: DataFrame) -> DataFrame:
     )
 
 
-def approx_territory_practice_counts(account_data: DataFrame, rsd: float = 0.01,
-                                     exact_below: int = 1000) -> DataFrame:
+def approx_territory_practice_counts(account_data: DataFrame, log_size: int = 14) -> DataFrame:
     """Estimated distinct practices per territory, for dashboards over huge mappings.
 
-    A HyperLogLog++ sketch per territory is merged map-side, so its cost does
-    not grow with the number of practices (relative error about ``rsd``).
-    Territories whose estimate is under ``exact_below`` get an exact distinct
-    count instead, so small counts are exact; only those small groups are
-    counted exactly.
+    One theta sketch of ``2 ** log_size`` hashes per territory, merged map-side in
+    one pass.  It counts exactly until it is full and stays within about 1% after.
     """
-    est = account_data.groupBy("territory").agg(
-        F.approx_count_distinct("practice_name", rsd).alias("_est")
-    )
-    small = est.where(F.col("_est") < exact_below).select(F.col("territory").alias("_s_territory"))
-    exact = (
-        account_data.join(small, F.col("territory").eqNullSafe(F.col("_s_territory")), "left_semi")
-        .groupBy(F.col("territory").alias("_e_territory"))
-        .agg(F.count_distinct("practice_name").alias("_exact"))
-    )
-    joined = est.join(exact, F.col("territory").eqNullSafe(F.col("_e_territory")), "left")
-    return joined.select(
-        "territory", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("est_practices")
-    )
+    sketch = F.theta_sketch_agg("practice_name", log_size)
+    return account_data.groupBy("territory").agg(
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double").alias("est_practices"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labledger.operators.common import keep_last
+from labledger.operators.common import keep_first, keep_last
 
 
 def upsert(target: DataFrame | None, source: DataFrame, keys: list[str], order: Column,
@@ -50,6 +50,6 @@ def existing_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 
 
 def insert_new_only(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Add rows with unseen keys; existing rows are left alone."""
-    fresh = source.join(target.select(key), key, "left_anti")
-    return target.unionByName(fresh.select(*target.columns))
+    """Add one row for each unseen key, the least of its rows; existing rows are left alone."""
+    fresh = source.join(target.select(key), key, "left_anti").select(*target.columns)
+    return target.unionByName(keep_first(fresh, [key], F.struct(*target.columns)).select(*target.columns))

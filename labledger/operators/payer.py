@@ -62,7 +62,7 @@ def payer_mix(rows: DataFrame) -> DataFrame:
     agg = rows.groupBy("practice_name", "financial_class").agg(
         F.coalesce(F.sum("initial_balance"), F.lit(0).cast(SUM_TYPE)).alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy("practice_name"))
-    pct = F.when(total > 0, round_half_even(F.lit(100.0) * F.col("revenue").cast("double")
+    pct = F.when(total != 0, round_half_even(F.lit(100.0) * F.col("revenue").cast("double")
                                             / total.cast("double"), 1)).otherwise(F.lit(0.0))
     return agg.select("practice_name", "financial_class", "revenue", pct.alias("percent")).orderBy(
         "practice_name", F.col("revenue").desc())

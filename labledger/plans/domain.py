@@ -88,16 +88,17 @@ class Domain:
         return self._memo[key]
 
     @classmethod
-    def of(cls, spark: SparkSession, tables_dir: str) -> "Domain":
+    def of(cls, spark: SparkSession, tables_dir: str, use_stored: bool = True) -> "Domain":
         """The session's Domain of a folder, reused while the folder is unchanged.
 
         Jobs of one session then share the same scans and derived frames
         (already analyzed, and cached where persisted).  The folder's entries
         are listed on every call; a table added, removed or rewritten at the
         top of the folder (name, size or modification time changed) gives a
-        new Domain and releases the old one's cached frames.
+        new Domain and releases the old one's cached frames.  Loads set
+        ``use_stored`` to false: they read the extracts, whatever is stored.
         """
-        loaded_dir = spark.conf.get(LOADED_DIR_SETTING, None) or None
+        loaded_dir = (spark.conf.get(LOADED_DIR_SETTING, None) or None) if use_stored else None
         key = (id(spark), tables_dir, loaded_dir)
         signature = _folder_signature(spark, tables_dir)
         if loaded_dir:

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labledger.operators import accounts, billing, costs, mapping, updates
+from labledger.operators import accounts, billing, costs, mapping, merge, updates
 from labledger.plans.domain import Domain
 from labledger.sources import sinks
 from labledger.sources import tables as t
@@ -22,23 +22,23 @@ COGS_KEY_ORDER = ["territory", "month_year", "expense_type"]
 
 def load_sample_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``sample_billing``: one typed row per billed sample."""
-    return Domain.of(spark, tables_dir).sample_billing
+    return Domain.of(spark, tables_dir, use_stored=False).sample_billing
 
 
 def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load outcome of every raw billing row: loaded or why not."""
-    return billing.billing_outcomes(Domain.of(spark, tables_dir).raw(t.BILLING_EXTRACT))
+    return billing.billing_outcomes(Domain.of(spark, tables_dir, use_stored=False).raw(t.BILLING_EXTRACT))
 
 
 def billing_rejects_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw billing rows per extract file and load outcome."""
-    return billing.outcomes_by_file(billing.billing_outcomes(Domain.of(spark, tables_dir).raw(t.BILLING_EXTRACT)))
+    return billing.outcomes_by_file(billing.billing_outcomes(Domain.of(spark, tables_dir, use_stored=False).raw(t.BILLING_EXTRACT)))
 
 
 def run_billing_load(spark: SparkSession, tables_dir: str, target_dir: str, quarantine_dir: str) -> dict:
     """Write ``sample_billing`` partitioned by placement month and quarantine
     rejected rows with their reason; return rows read, loaded and dropped."""
-    raw = Domain.of(spark, tables_dir).raw(t.BILLING_EXTRACT)
+    raw = Domain.of(spark, tables_dir, use_stored=False).raw(t.BILLING_EXTRACT)
     loaded, rejected, counts = billing.split_rejects(raw)
     sinks.replace_table(loaded.withColumn("placement_month", F.trunc(F.to_date("placement_date"), "month")),
                         target_dir, ["placement_month"])
@@ -55,12 +55,12 @@ def run_billing_load(spark: SparkSession, tables_dir: str, target_dir: str, quar
 
 def load_account_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``account_data``: one row per sample number with default collector fields."""
-    return Domain.of(spark, tables_dir).account_data
+    return Domain.of(spark, tables_dir, use_stored=False).account_data
 
 
 def run_account_load(spark: SparkSession, tables_dir: str, target_dir: str) -> dict:
     """Write the next ``account_data`` version; report its row count and rows per territory."""
-    d = Domain.of(spark, tables_dir)
+    d = Domain.of(spark, tables_dir, use_stored=False)
     stored = spark.read.parquet(sinks.replace_table(d.account_data, target_dir))
     per_territory = accounts.territory_distribution(stored).collect()
     return {"rows": stored.count(), "per_territory": [(r["territory"], r["accounts"]) for r in per_territory]}
@@ -68,27 +68,27 @@ def run_account_load(spark: SparkSession, tables_dir: str, target_dir: str) -> d
 
 def territory_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded account rows per territory, largest first."""
-    return accounts.territory_distribution(Domain.of(spark, tables_dir).account_data)
+    return accounts.territory_distribution(Domain.of(spark, tables_dir, use_stored=False).account_data)
 
 
 def load_practice_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``practice_samples`` upserted from the roster, last row per sample winning."""
-    return Domain.of(spark, tables_dir).practice_samples
+    return Domain.of(spark, tables_dir, use_stored=False).practice_samples
 
 
 def load_cogs_expense(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``cogs_expense``: cost pools per territory, month and type."""
-    return Domain.of(spark, tables_dir).cogs_expense
+    return Domain.of(spark, tables_dir, use_stored=False).cogs_expense
 
 
 def load_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The loaded cost pools' row count and first rows in key order."""
-    return costs.load_preview(Domain.of(spark, tables_dir).cogs_expense, COGS_KEY_ORDER, n)
+    return costs.load_preview(Domain.of(spark, tables_dir, use_stored=False).cogs_expense, COGS_KEY_ORDER, n)
 
 
 def load_pl_consolidated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``pl_consolidated`` in long form, loaded over an empty table."""
-    return Domain.of(spark, tables_dir).pl_consolidated
+    return Domain.of(spark, tables_dir, use_stored=False).pl_consolidated
 
 
 def run_pl_load(spark: SparkSession, tables_dir: str, target_dir: str, preview_rows: int = 10) -> dict:
@@ -96,7 +96,7 @@ def run_pl_load(spark: SparkSession, tables_dir: str, target_dir: str, preview_r
 
     Returns the new version's folder and a preview of its first rows in key order.
     """
-    path = sinks.replace_partitions(Domain.of(spark, tables_dir).pl_consolidated, target_dir, "year")
+    path = sinks.replace_partitions(Domain.of(spark, tables_dir, use_stored=False).pl_consolidated, target_dir, "year")
     stored = spark.read.parquet(path)
     preview = costs.load_preview(stored, ["metric_type", "month_name", "year"], preview_rows).collect()
     return {"path": path, "preview": [r.asDict() for r in preview]}
@@ -104,14 +104,14 @@ def run_pl_load(spark: SparkSession, tables_dir: str, target_dir: str, preview_r
 
 def run_cost_load(spark: SparkSession, tables_dir: str, target_dir: str, preview_rows: int = 10) -> dict:
     """Next ``cogs_expense`` version (a full replacement) and a preview in key order."""
-    path = sinks.replace_table(Domain.of(spark, tables_dir).cogs_expense, target_dir)
+    path = sinks.replace_table(Domain.of(spark, tables_dir, use_stored=False).cogs_expense, target_dir)
     preview = costs.load_preview(spark.read.parquet(path), COGS_KEY_ORDER, preview_rows).collect()
     return {"path": path, "preview": [r.asDict() for r in preview]}
 
 
 def run_collectors_load(spark: SparkSession, tables_dir: str, target_dir: str) -> dict:
     """Next ``collectors`` version; report its distinct collectors and rows per territory."""
-    path = sinks.replace_table(Domain.of(spark, tables_dir).collectors, target_dir)
+    path = sinks.replace_table(Domain.of(spark, tables_dir, use_stored=False).collectors, target_dir)
     stored = spark.read.parquet(path)
     names = costs.distinct_collectors(stored).collect()
     per_territory = accounts.territory_distribution(stored).collect()
@@ -122,34 +122,34 @@ def run_collectors_load(spark: SparkSession, tables_dir: str, target_dir: str) -
 
 def run_practice_samples_load(spark: SparkSession, tables_dir: str, target_dir: str) -> str:
     """Upsert the roster into the current ``practice_samples`` version; write the next one."""
-    d = Domain.of(spark, tables_dir)
+    d = Domain.of(spark, tables_dir, use_stored=False)
     current = sinks.read_current(spark, target_dir)
     return sinks.replace_table(accounts.load_practice_samples(d.raw(t.PRACTICE_ROSTER), current), target_dir)
 
 
 def load_collectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``collectors`` with load-order ids, zero-filled amounts and canonical names."""
-    return Domain.of(spark, tables_dir).collectors
+    return Domain.of(spark, tables_dir, use_stored=False).collectors
 
 
 def distinct_collectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct collector names of the loaded collectors and their count."""
-    return costs.distinct_collectors(Domain.of(spark, tables_dir).collectors)
+    return costs.distinct_collectors(Domain.of(spark, tables_dir, use_stored=False).collectors)
 
 
 def canonicalize_practice_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collector practice names rewritten by the alias list."""
-    d = Domain.of(spark, tables_dir)
+    d = Domain.of(spark, tables_dir, use_stored=False)
     return costs.canonicalized_collector_names(d.raw(t.COLLECTOR_SHEET), d.raw(t.PRACTICE_ALIASES))
 
 
 def _clean_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mapping.clean_mapping(Domain.of(spark, tables_dir).raw(t.MAPPING_EXTRACT))
+    return mapping.clean_mapping(Domain.of(spark, tables_dir, use_stored=False).raw(t.MAPPING_EXTRACT))
 
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, missing values and role hints of every mapping extract column."""
-    return mapping.profile_columns(Domain.of(spark, tables_dir).raw(t.MAPPING_EXTRACT))
+    return mapping.profile_columns(Domain.of(spark, tables_dir, use_stored=False).raw(t.MAPPING_EXTRACT))
 
 
 def existing_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,13 +168,22 @@ def insert_new_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_mapping_load(spark: SparkSession, tables_dir: str, target_dir: str, insert_only: bool = False) -> dict:
-    """Profile, report known keys and write the merged mapping table."""
-    d = Domain.of(spark, tables_dir)
+    """Profile the files, report accounts known already, and write the stored mapping with the files merged in.
+
+    Known accounts take the files' rep, territory and region, or keep their own
+    with ``insert_only``; accounts that no file holds stay as they are.
+    """
+    d = Domain.of(spark, tables_dir, use_stored=False)
     raw = d.raw(t.MAPPING_EXTRACT)
     profile = mapping.profile_columns(raw).collect()
     clean = mapping.clean_mapping(raw)
-    known = mapping.keys_seen_before(clean).count()
     table = mapping.insert_new_mappings(clean) if insert_only else mapping.merge_mapping_files(clean)
+    known, current = mapping.keys_seen_before(clean).select("account_number"), sinks.read_current(spark, target_dir)
+    if current is not None:
+        known = known.unionAll(merge.existing_keys(current, table, "account_number").select("account_number"))
+        table = (merge.insert_new_only(current, table, "account_number") if insert_only else
+                 merge.upsert(current, table, ["account_number"], F.col("updated_at"), mapping.UPDATED_COLUMNS))
+    known = known.distinct().count()
     path = sinks.replace_table(table, target_dir)
     return {"profile": [r.asDict() for r in profile], "existing_keys": known,
             "rows": spark.read.parquet(path).count()}
@@ -185,7 +194,7 @@ def run_collector_requests(spark: SparkSession, tables_dir: str, account_data_di
     """Apply flag and cost requests to the current ``account_data`` version (the
     loaded extract when there is none yet): write the next version, append
     rejected requests with their reason, and report requests that matched nothing."""
-    d = Domain.of(spark, tables_dir)
+    d = Domain.of(spark, tables_dir, use_stored=False)
     current = sinks.read_current(spark, account_data_dir)
     current = d.account_data if current is None else current
     requests = d.raw(t.COLLECTOR_REQUESTS)
@@ -201,7 +210,7 @@ def run_collector_requests(spark: SparkSession, tables_dir: str, account_data_di
 
 def write_loaded_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Write the next version of every loaded table under ``out_dir``; return their folders."""
-    d = Domain.of(spark, tables_dir)
+    d = Domain.of(spark, tables_dir, use_stored=False)
     paths = {}
     for name, df, parts in (
         ("sample_billing", d.sample_billing.withColumn(

@@ -224,7 +224,7 @@ mix AS (
 ),
 mix_pct AS (
   SELECT practice_name, financial_class, revenue,
-    CASE WHEN SUM(revenue) OVER (PARTITION BY practice_name) > 0
+    CASE WHEN SUM(revenue) OVER (PARTITION BY practice_name) <> 0
          THEN round_even(100.0 * CAST(revenue AS DOUBLE)
                          / CAST(SUM(revenue) OVER (PARTITION BY practice_name) AS DOUBLE) * 10, 0) / 10 + 0.0
          ELSE 0.0 END AS percent

@@ -66,12 +66,12 @@ def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
 def replace_table(df: DataFrame, table_root: str, partition_by: list[str] | None = None) -> str:
     """Full refresh: write ``df`` as the next version of the table; return its folder.
 
-    If two writers race for the same version number, the second fails
-    instead of overwriting.
+    Numbers go on after every version there is, complete or not, so a killed
+    write does not stand in the way of the next.  If two writers race for the
+    same version number, the second fails instead of overwriting.
     """
-    spark = df.sparkSession
-    existing = versions(spark, table_root)
-    path = os.path.join(table_root, f"version={(existing[-1] + 1) if existing else 1}")
+    taken = [int(n.split("=", 1)[1]) for n in complete_children_any(df.sparkSession, table_root, "version=")]
+    path = os.path.join(table_root, f"version={max(taken, default=0) + 1}")
     return write_new(df, path, partition_by)
 
 
