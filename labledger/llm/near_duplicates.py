@@ -123,15 +123,20 @@ _NO_ID = np.iinfo(np.int64).max  # stands for a null doc_id until the end
 
 
 def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows in key order, those of documents and those whose key several sets have."""
+    """Of rows in the order of keys and sets, those of documents, and once each those whose key several sets have."""
     last, lead, shared = None, None, False  # key of the last row, its row, and whether it is known to be shared
     for batch in batches:
         is_doc = batch.column(2).is_valid()
         yield batch.filter(is_doc)
         rows = batch.filter(pc.invert(is_doc))
+        key, sets = rows.column(0).to_numpy(), rows.column(1).to_numpy()
+        new = np.ones(len(rows), bool)
+        new[1:] = (key[1:] != key[:-1]) | (sets[1:] != sets[:-1])
+        if len(rows) and key[0] == last:
+            new[0] = sets[0] != lead.column(1)[0].as_py()
+        rows, key, sets = rows.filter(pa.array(new)), key[new], sets[new]
         if not len(rows):
             continue
-        key, sets = rows.column(0).to_numpy(), rows.column(1).to_numpy()
         begin = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         several = np.minimum.reduceat(sets, begin) != np.maximum.reduceat(sets, begin)
         if key[0] == last:
@@ -146,7 +151,7 @@ def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def sets_with_partners(blocks: DataFrame) -> DataFrame:
     """(key, set_id) of blocks, without sets that agree with others in too few blocks of a band."""
     for _ in range(2):
-        enough = (blocks.groupBy("set_id", "number").agg(F.count_distinct("key").alias("n"))
+        enough = (blocks.groupBy("set_id", "number").agg(F.count("key").alias("n"))
                   .where(F.col("n") >= F.shiftright("number", 6)).select("set_id", "number"))
         blocks = blocks.join(enough, ["set_id", "number"], "left_semi")
         several = blocks.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
@@ -224,7 +229,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     linked by their texts like any others; without a doc_id, a row takes part in
     links, but gives no component its name.
     """
-    rows = keep_in_place(sketch_documents(docs).repartition("key").sortWithinPartitions("key")
+    rows = keep_in_place(sketch_documents(docs).repartition("key").sortWithinPartitions("key", "set_id")
                          .mapInArrow(keep_shared, _ROW))
     documents = rows.where("doc_id is not null").select("doc_id", "set_id", "number")
     sets = documents.where("number > 0").groupBy("set_id").agg(
