@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labledger.llm.frames import read_documents, with_text_columns
-from labledger.llm.words import chunks, mix, sequences, split_words
+from labledger.llm.words import mix, sequences, split_words
 
 MIN_WORDS = 20
 WINDOW = 8
@@ -145,20 +145,14 @@ RULES: tuple[Rule, ...] = (many_symbols, many_capitals, many_exclamations, repea
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS,
                 text: str = "text") -> list[Rule]:
     """Rules by documents rejected per second, best first, as measured on ``sample_rows`` documents."""
-    def measure(batches):
-        for batch in batches:
-            for begin, end in chunks(batch.column(0)):
-                part = batch.column(0).slice(begin, end - begin)
-                for k, rule in enumerate(rules):
-                    began = time.perf_counter()
-                    rejected = int(rule(Texts(part)).sum())
-                    yield pa.RecordBatch.from_pydict(
-                        {"rule": [k], "rejected": [rejected], "seconds": [time.perf_counter() - began]})
-
-    measured = (docs.select(text).limit(sample_rows).mapInArrow(measure, "rule long, rejected long, seconds double")
-                .groupBy("rule").agg((F.sum("rejected") / F.sum("seconds")).alias("gain")).collect())
-    gain = {row["rule"]: row["gain"] or 0.0 for row in measured}
-    return [rules[k] for k in sorted(range(len(rules)), key=lambda k: -gain.get(k, 0.0))]
+    sample = Texts(pa.array([row[0] for row in docs.select(text).take(sample_rows)], pa.string()))
+    sample.words  # made for every document anyway, so no rule's cost
+
+    def gain(rule: Rule) -> float:
+        began = time.perf_counter()
+        return rule(sample).sum() / (time.perf_counter() - began)
+
+    return sorted(rules, key=gain, reverse=True)
 
 
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
