@@ -15,7 +15,6 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from labledger.llm.frames import read_documents, with_text_columns
 from labledger.llm.words import mix, sequences, split_words
@@ -196,5 +195,4 @@ def quality_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents that no rule rejects, columns unchanged."""
-    verdicts = judge(docs.withColumn("_text", F.col("text")))
-    return verdicts.where("kept").select(*docs.columns)
+    return judge(docs).where("kept").select(*docs.columns)
