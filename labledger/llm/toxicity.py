@@ -22,6 +22,7 @@ CATEGORIES = ("quality", "toxic")
 SAMPLE_ROWS = 10_000
 BUCKETS = 1 << 20
 MODEL_WORDS = 3000
+LEAST_EVIDENCE = 8.0  # chi-square by which a word's share of the category must be off to be used
 FOLDS = 3
 BEGINNINGS = (4, 5)
 
@@ -71,7 +72,9 @@ def fit_linear(text: np.ndarray, bucket: np.ndarray, earlier: np.ndarray, label:
     with_word = np.bincount(bucket, minlength=BUCKETS)
     expected = with_word * positive / n
     surplus = np.bincount(bucket, weights=label[text], minlength=BUCKETS) - expected
-    chosen = np.argsort(-surplus ** 2 / (expected + 1), kind="stable")[:MODEL_WORDS]
+    evidence = surplus ** 2 / (expected + 1)
+    chosen = np.argsort(-evidence, kind="stable")[:MODEL_WORDS]
+    chosen = chosen[evidence[chosen] > LEAST_EVIDENCE]
     column = np.full(BUCKETS, -1)
     column[chosen] = np.arange(len(chosen))
     used = column[bucket] >= 0
