@@ -5,16 +5,16 @@ only if the words after it are distributed otherwise than after the shorter
 context, by their likelihood ratio. A word is scored by the longest context that
 has a node; what that node keeps no probability for goes by the shorter one.
 
-Contexts, and the words predicted after them, are made of words that hold a given
-share of the training text, so the tree is bounded however long the text is. All
-other words are one symbol of the tree, and share its probability by their counts.
-Counts cover every word and are joined as a table.
+Every word is a symbol of the tree, and every context or continuation that occurs
+twice can get into it, so the tree grows with the text. It is a table: for each
+sequence of one to three words it has what the last word gains over the shorter
+context, and what is left for words that the sequence, as a context, keeps no
+probability for. The score of a text is the sum over all its sequences.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +23,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from labledger.llm.frames import keep_in_place, read_documents
-from labledger.llm.words import chunks, split_words
+from labledger.llm.words import chunks, mix, split_words
 
-# Least shares of all training tokens. Their inverses bound the numbers of each.
-SYMBOL_SHARE = 1 / 10_000     # words that are symbols of the tree
-CONTEXT_SHARE = 1 / 10_000    # contexts of two symbols
-EDGE_SHARE = 1 / 2_000_000    # continuations of a context
-COMMON_SHARE = 1 / 4_000_000  # words whose counts every task knows
+LEAST = 2                     # occurrences of a context and of a continuation
 DISCOUNT = 0.5                # taken from each count in a context
 GAIN = 3.0                    # log-likelihood that each kept continuation must gain
 END = -1                      # the token after the last word, as a word hash
-OTHER, STOP = 0, 1            # symbols: any word that is none, and the end
+# These two only save shuffling: sequences with this share of all tokens are known to
+# every task, and a bit map of this many 64-bit cells tells most of those in no table.
+COMMON_SHARE = 1 / 1_000_000
+CELLS = 1 << 20
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,145 +51,132 @@ def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return place, keys[place] == wanted
 
 
-@dataclass
-class SuffixTree:
-    """Node 0 is the empty context. ``edges`` are sorted codes of node and next symbol."""
-
-    words: np.ndarray                       # hashes of the words that are symbols 2, 3, ...
-    root: np.ndarray                        # log probability of each symbol without context
-    single: np.ndarray = field(default=None)            # node of each symbol as a context
-    double: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))  # sorted codes of contexts of two
-    double_node: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    edges: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    edge_log: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    parent: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
-    rest: np.ndarray = field(default_factory=lambda: np.zeros(1))  # log weight of the parent for all other symbols
-
-    def __post_init__(self):
-        if self.single is None:
-            self.single = np.zeros(len(self.root), np.int64)
-
-    @property
-    def size(self) -> int:
-        return len(self.root)
-
-    def symbols(self, tokens: np.ndarray) -> np.ndarray:
-        place, known = look_up(self.words, tokens)
-        return np.where(tokens == END, STOP, np.where(known, place + 2, OTHER))
-
-    def before(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The last two symbols before each; a text begins after an end, and nothing reaches over it."""
-        last = np.concatenate([[STOP], symbols[:-1]])
-        return np.where(last == STOP, STOP, np.concatenate([[STOP], last[:-1]])), last
-
-    def contexts(self, symbols: np.ndarray) -> np.ndarray:
-        """The node of the longest context before each symbol."""
-        second, last = self.before(symbols)
-        place, known = look_up(self.double, second * self.size + last)
-        node = self.single[last]
-        node[known] = self.double_node[place[known]]
-        return node
-
-    def log_probability(self, node: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-        total, node, left = np.zeros(len(node)), node.copy(), np.arange(len(node))
-        while len(left):
-            at_root = node[left] == 0
-            total[left[at_root]] += self.root[symbol[left[at_root]]]
-            left = left[~at_root]
-            place, known = look_up(self.edges, node[left] * self.size + symbol[left])
-            total[left[known]] += self.edge_log[place[known]]
-            left = left[~known]
-            total[left] += self.rest[node[left]]
-            node[left] = self.parent[node[left]]
-        return total
-
-    def grow(self, context: np.ndarray, parent: np.ndarray, total: np.ndarray, edge: np.ndarray,
-             symbol: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Add contexts that differ enough from their parents; returns those and their nodes.
-
-        ``edge`` gives the row in ``context`` of each continuation.
-        """
-        log = np.log((count - DISCOUNT) / total[edge])
-        shorter = self.log_probability(parent[edge], symbol)
-        keep = count * np.abs(log - shorter) > GAIN
-        edge, symbol, count, log, shorter = (x[keep] for x in (edge, symbol, count, log, shorter))
-        kept = np.bincount(edge, weights=np.exp(log), minlength=len(context))
-        above = np.bincount(edge, weights=np.exp(shorter), minlength=len(context))
-        rest = np.log(np.maximum(1 - kept, 1e-9) / np.maximum(1 - above, 1e-9))
-        gained = (np.bincount(edge, weights=count * (log - shorter), minlength=len(context))
-                  + (total - np.bincount(edge, weights=count, minlength=len(context))) * rest)
-        good = (gained > GAIN * np.maximum(1, np.bincount(edge, minlength=len(context)))) & (above < 1 - 1e-6)
-        node = np.where(good, np.cumsum(good) + len(self.parent) - 1, 0)
-        keep = good[edge]
-        codes = np.concatenate([self.edges, node[edge[keep]] * self.size + symbol[keep]])
-        order = np.argsort(codes)
-        self.edges, self.edge_log = codes[order], np.concatenate([self.edge_log, log[keep]])[order]
-        self.parent, self.rest = np.concatenate([self.parent, parent[good]]), np.concatenate([self.rest, rest[good]])
-        return context[good], node[good]
-
-
-def tally(docs: DataFrame, codes: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """``code`` and ``n`` for all codes of all texts."""
+def joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Codes of sequences, from those without their last and without their first word."""
+    return mix(context.view(np.uint64) * _BASE + shorter.view(np.uint64)).view(np.int64)
+
+
+def pairs_of(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token with the one before; a text begins after an end."""
+    return np.concatenate([[END], tokens[:-1]]).astype(np.int64), tokens
+
+
+def triples_of(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of tokens with the pair before; nothing reaches over an end."""
+    pairs = joined(*pairs_of(tokens))
+    inside = np.flatnonzero(tokens[:-1] != END)
+    return pairs[inside], pairs[inside + 1]
+
+
+def bit_map(codes: DataFrame) -> np.ndarray:
+    """A bit for each ``code``, by its hash."""
+    cell, bit = F.col("code").bitwiseAND(CELLS - 1), F.expr("shiftleft(1L, cast(shiftrightunsigned(code, 58) as int))")
+    rows = codes.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    cells = np.zeros(CELLS, np.uint64)
+    cells[rows.column("cell").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
+    return cells
+
+
+def may_have(cells: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """False only for codes that the bit map was not made of."""
+    return (cells[codes & (CELLS - 1)] >> (codes.view(np.uint64) >> np.uint64(58))) & np.uint64(1) == 1
+
+
+def tally(docs: DataFrame, sequences: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """``context``, ``shorter`` and ``n`` for all sequences of all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = []
             for begin, end in chunks(batch.column(0)):
-                held.append(np.unique(codes(batch.column(0).slice(begin, end - begin)), return_counts=True))
-            code, place = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
-            n = np.bincount(place, weights=np.concatenate([n for _, n in held])).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), pa.array(n)], names=["code", "n"])
-
-    return docs.select("text").mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
-
+                context, shorter = sequences(tokens_of(batch.column(0).slice(begin, end - begin))[0])
+                code, at, n = np.unique(joined(context, shorter), return_index=True, return_counts=True)
+                held.append((code, context[at], shorter[at], n))
+            if not held:
+                continue
+            code, context, shorter, n = (np.concatenate(x) for x in zip(*held))
+            _, at, place = np.unique(code, return_index=True, return_inverse=True)
+            n = np.bincount(place, weights=n, minlength=len(at)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(context[at]), pa.array(shorter[at]), pa.array(n)],
+                                             names=["context", "shorter", "n"])
+
+    return (docs.select("text").mapInArrow(run, "context bigint, shorter bigint, n bigint")
+            .groupBy("context", "shorter").agg(F.sum("n").alias("n")))
+
+
+def with_codes(sequences: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, shorter = (batch.column(k).to_numpy() for k in range(2))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(joined(context, shorter))],
+                                             names=["context", "shorter", "n", "code"])
 
-def frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted codes that occur at least ``least`` times, and their counts."""
-    rows = counts.where(F.col("n") >= least).toArrow()
-    code, n = (rows.column(c).to_numpy().astype(np.int64) for c in ("code", "n"))
-    order = np.argsort(code)
-    return code[order], n[order]
+    return sequences.mapInArrow(run, "context bigint, shorter bigint, n bigint, code bigint")
 
 
-def grow_tree(training: DataFrame, counts: DataFrame, n_tokens: int, scale: float) -> SuffixTree:
-    """A tree for the texts of ``training``, whose words are counted in ``counts``.
+def grow(sequences: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Contexts that differ enough from their shorter ones, and the sequences with their probabilities.
 
-    ``scale`` is the sum of all smoothed counts.
+    ``known`` has ``code``, ``n`` and ``log``, the log probability of the last word,
+    for all sequences that are one word shorter. Contexts have ``code`` and ``rest``,
+    the log weight of the shorter context for all words not kept; sequences have
+    ``code``, ``n``, ``log`` and ``gain``, which is 0 for those not kept.
+    """
+    own, above = F.log((F.col("n") - DISCOUNT) / F.col("total")), F.col("above")
+    rows = keep_in_place(
+        sequences.join(known.select(F.col("code").alias("context"), F.col("n").alias("total")), "context")
+        .join(known.select(F.col("code").alias("shorter"), F.col("log").alias("above")), "shorter")
+        .select("context", "code", "n", "total", "above", F.when(F.col("n") * F.abs(own - above) > GAIN, own).alias("own")))
+    sums = rows.where("own is not null").groupBy("context").agg(
+        F.sum(F.exp("own")).alias("kept"), F.sum(F.exp("above")).alias("before"), F.count("own").alias("size"),
+        F.sum(F.col("n") * (F.col("own") - above)).alias("gained"), (F.max("total") - F.sum("n")).alias("others"))
+    rest = F.log(F.greatest(1 - F.col("kept"), F.lit(1e-9)) / F.greatest(1 - F.col("before"), F.lit(1e-9)))
+    contexts = keep_in_place(
+        sums.withColumn("rest", rest)
+        .where((F.col("gained") + F.col("others") * F.col("rest") > GAIN * F.col("size")) & (F.col("before") < 1 - 1e-6))
+        .select("context", "rest"))
+    shorter = above + F.coalesce("rest", F.lit(0.0))
+    log = F.when(F.col("rest").isNotNull(), F.coalesce("own", shorter)).otherwise(above)
+    return (contexts.withColumnRenamed("context", "code"),
+            rows.join(contexts, "context", "left").select("code", "n", log.alias("log"), (log - shorter).alias("gain")))
+
+
+def grow_tree(training: DataFrame, counts: DataFrame, scale: float) -> DataFrame:
+    """The tree of the texts of ``training``, whose words are counted in ``counts``.
+
+    ``scale`` is the sum of all smoothed counts. A row has the ``code`` of a sequence,
+    ``n``, ``gain``, ``rest``, and ``word``, which is its gain if it is a single word
+    and else null. Words gain over one that training does not have.
     """
-    words, n = frequent(counts, max(2, n_tokens * SYMBOL_SHARE))
-    ends = int(training.count())
-    n, words = n[words != END] + 0.5, words[words != END]
-    other = max(0.5, scale - n.sum() - ends - 0.5)
-    tree = SuffixTree(words, np.log(np.concatenate([[other, ends + 0.5], n]) / scale))
-    size, least = tree.size, max(2, n_tokens * EDGE_SHARE)
     shared = training.sparkSession.sparkContext.broadcast
+    words = counts.where(F.col("n") >= LEAST).withColumn("log", F.log((F.col("n") + 0.5) / scale))
+    after_one, pairs = grow(with_codes(tally(training, pairs_of).where(F.col("n") >= LEAST)), words)
+    pairs = keep_in_place(pairs)
+    cells = shared(bit_map(pairs))
 
-    def pairs(texts, base=shared(tree)):
-        symbols = base.value.symbols(tokens_of(texts)[0])
-        return base.value.before(symbols)[1] * size + symbols
+    def frequent_triples(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        context, shorter = triples_of(tokens)
+        keep = may_have(cells.value, context) & may_have(cells.value, shorter)
+        return context[keep], shorter[keep]
 
-    pair_counts = keep_in_place(tally(training, pairs))
-    totals = pair_counts.groupBy(F.floor(F.col("code") / size).cast("long").alias("code")).agg(F.sum("n").alias("n"))
-    context, total = frequent(totals, 2)
-    code, n = frequent(pair_counts, least)
-    known = np.isin(code // size, context)
-    code, n = code[known], n[known]
-    symbol, node = tree.grow(context, np.zeros(len(context), np.int64), total,
-                             np.searchsorted(context, code // size), code % size, n)
-    tree.single[symbol] = node
+    after_two, triples = grow(with_codes(tally(training, frequent_triples).where(F.col("n") >= LEAST)), pairs)
+    gain, none = F.log((F.col("n") + 0.5) / 0.5), F.lit(0.0)
+    parts = [counts.select("code", "n", gain.alias("gain"), none.alias("rest"), gain.alias("word"))]
+    parts += [x.where("gain != 0").select("code", "n", "gain", none.alias("rest"), F.lit(None).cast("double").alias("word"))
+              for x in (pairs, triples)]
+    parts += [x.select("code", F.lit(0).cast("long").alias("n"), none.alias("gain"), "rest", F.lit(None).cast("double").alias("word"))
+              for x in (after_one, after_two)]
+    tree = parts[0]
+    for part in parts[1:]:
+        tree = tree.unionByName(part)
+    return keep_in_place(tree.groupBy("code").agg(*[F.sum(c).alias(c) for c in ("n", "gain", "rest", "word")]))
 
-    # A pair of symbols that is frequent enough is a context for the next one.
-    wide, total = frequent(pair_counts, max(2, n_tokens * CONTEXT_SHARE))
-    total, wide = total[wide % size != STOP], wide[wide % size != STOP]
 
-    def triples(texts, base=shared(tree), wide=shared(wide)):
-        symbols = base.value.symbols(tokens_of(texts)[0])
-        second, last = base.value.before(symbols)
-        place, known = look_up(wide.value, second * size + last)
-        return place[known] * size + symbols[known]
+def count_words(training: DataFrame) -> DataFrame:
+    """``code`` and ``n`` of all words, and of the end."""
+    def alone(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.zeros(len(tokens), np.int64), tokens
 
-    code, n = frequent(tally(training, triples), least)
-    tree.double, tree.double_node = tree.grow(wide, tree.single[wide % size], total, code // size, code % size, n)
-    return tree
+    return keep_in_place(tally(training, alone).select(F.col("shorter").alias("code"), "n"))
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -203,46 +190,54 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     docs = docs.drop(*added)
-    counts = keep_in_place(tally(training, lambda texts: tokens_of(texts)[0]))
+    counts = count_words(training)
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     scale = n_tokens + 0.5 * (n_words + 1)
-    tree = grow_tree(training, counts, n_tokens, scale)
-    model = docs.sparkSession.sparkContext.broadcast((tree, *frequent(counts, max(1, n_tokens * COMMON_SHARE))))
+    tree = grow_tree(training, counts, scale).select("code", "n", (F.col("gain") + F.col("rest")).alias("weight"), "word")
+    is_common = F.col("n") >= max(1, n_tokens * COMMON_SHARE)
+    common = tree.where(is_common).orderBy("code").toArrow()
+    model = docs.sparkSession.sparkContext.broadcast((
+        *(common.column(c).to_numpy() for c in ("code", "weight", "word")), bit_map(tree.where(~is_common))))
     given = [f.name for f in docs.schema if f.name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, common, common_n = model.value
+        common, weight, word, cells = model.value
         for batch in batches:
             for begin, end in chunks(batch.column(0)):
                 tokens, first = tokens_of(batch.column(0).slice(begin, end - begin))
                 owner = np.repeat(np.arange(end - begin), np.diff(first))
-                symbols = tree.symbols(tokens)
-                place, known = look_up(common, tokens)
-                smoothed = np.where(known, np.log(common_n[place] + 0.5) if len(common) else 0.0, 0.0)
-                other = symbols == OTHER
-                log = tree.log_probability(tree.contexts(symbols), symbols)
-                log[other] += smoothed[other] - tree.root[OTHER] - np.log(scale)
-                sums = [np.bincount(owner, weights=x, minlength=end - begin) / np.log(10)
-                        for x in (smoothed - np.log(scale), log)]
-                rare = np.flatnonzero(~known)
-                cuts = np.searchsorted(rare, first).astype(np.int32)
+                inside = np.flatnonzero(tokens[:-1] != END) + 1
+                codes = np.concatenate([tokens, joined(*pairs_of(tokens)), joined(*triples_of(tokens))])
+                owner = np.concatenate([owner, owner, owner[inside]])
+                place, known = look_up(common, codes)
+                rare = np.flatnonzero(~known & may_have(cells, codes))
+                rare = rare[np.argsort(owner[rare], kind="stable")]
+                cuts = np.searchsorted(owner[rare], np.arange(end - begin + 1)).astype(np.int32)
+                owner, place = owner[known], place[known]
+                is_word = ~np.isnan(word[place])
+                sums = [np.bincount(owner, weights=x, minlength=end - begin).astype(kind) for x, kind in (
+                    (is_word, np.int64), (np.where(is_word, word[place], 0), float), (weight[place], float))]
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(begin, end - begin) for c in batch.columns[1:]), pa.array(np.diff(first)),
-                     pa.array(np.bincount(owner, weights=known, minlength=end - begin).astype(np.int64)),
-                     *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(cuts), pa.array(tokens[rare]))],
+                     *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(cuts), pa.array(codes[rare]))],
                     names=[*given, "n_tokens", "_known", "_base", "_score", "_rare"])
 
     schema = StructType([*(docs.schema[c] for c in given), *StructType.fromDDL(
         "n_tokens bigint, _known bigint, _base double, _score double, _rare array<bigint>")])
     rows = keep_in_place(docs.select("text", *given).mapInArrow(run, schema)
                          .withColumn("_row", F.monotonically_increasing_id()))
-    # Rare words get their counts from the table. All of them are symbol OTHER, so both scores miss the same sum.
-    missed = (rows.select("_row", F.explode("_rare").alias("code")).join(counts, "code", "left").groupBy("_row")
-              .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("_log"), F.count("n").alias("_found")))
-    log, found = F.coalesce("_log", F.lit(0.0)), F.coalesce("_found", F.lit(0))
-    return rows.join(missed, "_row", "left").select(
-        *given, "n_tokens", (F.col("_known") + found).alias("n_known"), F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (F.col("_base") + log).alias("base_score"), (F.col("_score") + log).alias("score"))
+    # All other sequences get their weights from the table; those not in it weigh nothing.
+    found = (rows.select("_row", F.explode("_rare").alias("code")).join(tree.where(~is_common), "code").groupBy("_row")
+             .agg(F.count("word").alias("_words"), F.sum("word").alias("_word"), F.sum("weight").alias("_weight")))
+
+    def log10(own: str, joined_sum: str):
+        least = F.col("n_tokens") * float(np.log(0.5 / scale))
+        return (least + F.col(own) + F.coalesce(joined_sum, F.lit(0.0))) / float(np.log(10))
+
+    return rows.join(found, "_row", "left").select(
+        *given, "n_tokens", (F.col("_known") + F.coalesce("_words", F.lit(0))).alias("n_known"),
+        F.lit(n_tokens).cast("long").alias("train_tokens"),
+        log10("_base", "_word").alias("base_score"), log10("_score", "_weight").alias("score"))
 
 
 def score_report(spark: SparkSession, tables: str) -> DataFrame:
