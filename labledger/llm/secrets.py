@@ -27,14 +27,16 @@ _ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
 _RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]")
+# Numbers like dates and phone numbers, and lists of short words, take many tokens too. A random
+# string has a letter next to a digit or, if it happens to hold no digit, many letters in a row.
+_KEY = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|\A[^0-9]*[A-Za-z]{8}[^0-9]*\Z")
 # Hex digests of 128 to 512 bits, universally unique identifiers, and dates with a time.
 _KNOWN = re.compile(
     r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
     r"|[0-9]{4}-?[0-9]{2}-?[0-9]{2}[T_-][0-9-]+Z?")
 # What a text has if it has any of the above; searched in linear time over all texts.
-_ANY = r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=])|AKIA[A-Z0-9]{16}|[0-9a-f]{24}|[A-Za-z][0-9]|[0-9][A-Za-z]"""
+_ANY = r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=])|AKIA[A-Z0-9]{16}|[0-9a-f]{24}|[A-Za-z0-9+/_=-]{16}"""
 
 Span = tuple[int, int, str]
 
@@ -46,7 +48,7 @@ def find_spans(text: str, encoding, chars_per_token: float = CHARS_PER_TOKEN) ->
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text) if len(m[0]) >= 24]
     taken = sorted(spans)
     for m in _RUN.finditer(text):
-        if (_MIXED.search(m[0]) and not _KNOWN.fullmatch(m[0])
+        if (_KEY.search(m[0]) and not _KNOWN.fullmatch(m[0])
                 and not any(start < m.end() and m.start() < end for start, end, _ in taken)
                 and len(m[0]) < chars_per_token * len(encoding.encode_ordinary(m[0]))):
             spans.append((*m.span(), "random"))
