@@ -1,11 +1,13 @@
 """Main text of web pages by wrapper induction.
 
-Pages of a host share a template. One page of each host serves as its wrapper.
-All pages are aligned with it by simple tree matching, which pairs nodes in order
-and from the top so that as many as possible are paired. Where the texts of paired
-nodes vary from page to page, the wrapper has a slot for content; where they stay
-the same, it is template. The slot with the most varying text is the article's.
-Menus, adverts and the like may vary too; they are known by their elements.
+Pages of a host share a template. One page of each host serves as its wrapper. What
+an element of the wrapper says on most other pages too is template, and left out
+inside articles as well; what varies from page to page is content. Elements
+marked as articles are the slot for it if they hold nearly all varying text of the
+host; otherwise the whole page is. Menus, adverts and the like may vary too; they are
+known by their elements and names. A name does not count against most of the varying
+text: pages are aligned with the wrapper by simple tree matching, which pairs nodes in
+order and from the top so that as many as possible are paired, to sum up each block.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from labledger.llm.frames import keep_in_place, read_documents
 BROADCAST_BYTES = 64 << 20
 CONSTANT_PAGES = 4      # a text on fewer pages of a host is not taken for template
 CONSTANT_SHARE = 0.6
+ARTICLE_SHARE = 0.9     # of the varying text, for articles to be all of the content
 
 # Elements whose content is never shown, or is not text of the page.
 UNSEEN = "script style noscript template iframe svg object canvas title".split()
@@ -37,6 +40,8 @@ BESIDE_WORDS = set(
     "popup promo related replies respond search share sharing sidebar social sponsor sponsored subscribe widget".split())
 ARTICLE = {"article", "main"}
 ARTICLE_WORDS = {"article", "main", "content", "post", "entry", "story"}
+# Names with these tell of a state of the page, such as with-sidebar or comments-open.
+STATE_WORDS = {"with", "has", "no", "without", "open", "closed"}
 # Elements that run along inside a line of text; all others begin a new block.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
@@ -47,21 +52,26 @@ CLOSED_BY_SAME = {"li", "dt", "dd", "tr", "td", "th", "option"}
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(" + "|".join(UNSEEN) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
-_MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)|\bhidden\b""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 _HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)"
 
 
 class Node:
     """An element that makes a block; ``parts`` holds its texts and inner blocks in order."""
 
-    __slots__ = ("tag", "words", "parts", "blocks", "number", "beside", "article")
+    __slots__ = ("tag", "parts", "blocks", "number", "beside", "named", "article")
 
-    def __init__(self, tag: str, marks: str, inside_article: bool):
+    def __init__(self, tag: str, attributes: str, inside_article: bool):
         self.tag, self.parts, self.blocks, self.number = tag, [], [], 0
-        self.words = frozenset(re.split(r"[^a-z]+", marks.lower())) if marks else frozenset()
-        self.beside = (tag in BESIDE or (tag == "header" and not inside_article)
-                       or not self.words.isdisjoint(BESIDE_WORDS) or "hidden" in self.words)
-        self.article = not self.beside and (tag in ARTICLE or not self.words.isdisjoint(ARTICLE_WORDS))
+        names, hidden = _marks(attributes) if attributes else ((), False)
+        words = [set(re.split(r"[^a-z]+", name)) for name in names]
+        self.article = tag in ARTICLE or any(not w.isdisjoint(ARTICLE_WORDS) for w in words)
+        # Beside the article by its names only, none of which is plainly that of an article.
+        self.named = ARTICLE_WORDS.isdisjoint(names) and any(
+            not w.isdisjoint(BESIDE_WORDS) and w.isdisjoint(STATE_WORDS) for w in words)
+        self.beside = hidden or tag in BESIDE or (tag == "header" and not inside_article)
+        self.named = self.named and not self.beside
+        self.beside = self.beside or self.named
 
     def runs(self) -> Iterator[str | Node]:
         """The texts of this block and its inner blocks in order; white space is made single spaces."""
@@ -99,8 +109,7 @@ def parse(page: str) -> list[Node]:
         if open_nodes[-1].tag in CLOSED_BY_BLOCK and tag not in VOID or (
                 tag in CLOSED_BY_SAME and open_nodes[-1].tag == tag):
             open_nodes.pop()
-        marks = " ".join(x[0] for x in _marks(m[4])) if m[4] else ""
-        node = Node(tag, marks, any(n.article for n in open_nodes))
+        node = Node(tag, m[4], any(n.article and not n.beside for n in open_nodes))
         node.number = len(nodes)
         nodes.append(node)
         open_nodes[-1].parts.append(node)
@@ -112,8 +121,15 @@ def parse(page: str) -> list[Node]:
     return nodes
 
 
-def _marks(attributes: str) -> Iterator[tuple[str]]:
-    return ((m[1] or "hidden",) for m in _MARKS.finditer(attributes))
+def _marks(attributes: str) -> tuple[list[str], bool]:
+    """The names an element has by class, id and role, and whether it is hidden."""
+    names, hidden = [], False
+    for m in _ATTRIBUTE.finditer(attributes):
+        name, value = m[1].lower(), (m[2] or "").strip("\"'").lower()
+        if name in ("class", "id", "role"):
+            names += value.split()
+        hidden = hidden or name == "hidden" or (name == "aria-hidden" and value.strip() == "true")
+    return names, hidden
 
 
 def align(a: Node, b: Node) -> dict[int, Node]:
@@ -158,45 +174,74 @@ def align(a: Node, b: Node) -> dict[int, Node]:
     return pairs
 
 
-def shown(node: Node, constant: dict[int, set[str]] | None = None) -> Iterator[str]:
-    """Texts of a block and those inside it, in page order, without parts beside the article."""
+def shown(node: Node, template: frozenset = frozenset()) -> Iterator[str]:
+    """Texts of a block and those inside it, in page order, without template and parts beside the article."""
+    constant = bool(template) and own_text(node) in template
     for part in node.runs():
         if isinstance(part, Node):
             if not part.beside:
-                yield from shown(part, constant)
-        elif not constant or part not in constant.get(node.number, ()):
+                yield from shown(part, template)
+        elif not constant:
             yield part
 
 
+def own_text(node: Node) -> tuple[str, ...]:
+    return node.tag, *node.texts()
+
+
+def articles(node: Node) -> Iterator[Node]:
+    """Marked articles in page order; of nested ones, the outer."""
+    for block in node.blocks:
+        if not block.beside:
+            if block.article:
+                yield block
+            else:
+                yield from articles(block)
+
+
 @lru_cache(maxsize=256)
-def _wrapper(page: str) -> list[Node]:
-    return parse(page)
+def _wrapper(page: str) -> tuple[list[Node], frozenset[str]]:
+    """The blocks of a wrapper and all its texts."""
+    nodes = parse(page)
+    return nodes, frozenset(text for node in nodes for text in node.texts())
+
+
+IN_ARTICLES = -1  # stands for all marked articles of a page, as a node number
 
 
 def observe(wrapper: str, page: str) -> Iterator[tuple[int, int, int]]:
-    """(wrapper node, varying characters, 1 if its own text is that of the wrapper) for slots and template texts."""
-    nodes = _wrapper(wrapper)
-    pairs = align(nodes[0], parse(page)[0])
-    for number, other in pairs.items():
-        mine = nodes[number]
-        if mine.article or number == 0:
-            same = set(shown(mine)) if wrapper != page else set()
-            yield number, sum(len(t) for t in shown(other) if t not in same), 0
-        elif not mine.beside and (texts := mine.texts()) and wrapper != page:
-            yield number, 0, int(texts == other.texts())
-
-
-def extract(wrapper: str, slot: int, template: list[int], page: str) -> str:
-    """The text of a page in the wrapper's content slot."""
-    nodes, own = _wrapper(wrapper), parse(page)
-    pairs = align(nodes[0], own[0])
-    place = pairs.get(slot)
-    if place is None or not (place.article or slot == 0):
-        place = next((node for node in own if node.article), own[0])
-    constant = None
-    if not place.article:  # Without a marked article, what the host repeats on its pages is left out.
-        constant = {pairs[n].number: set(nodes[n].texts()) for n in template if n in pairs}
-    return " ".join(shown(place, constant))
+    """(wrapper node, varying characters, 1 if its own text is on the page too) for possible slots and template."""
+    (nodes, texts), own = _wrapper(wrapper), parse(page)
+    known = texts if wrapper != page else frozenset()
+
+    def varying(node: Node) -> int:
+        return sum(len(text) for text in shown(node) if text not in known)
+
+    yield 0, varying(own[0]), 0
+    yield IN_ARTICLES, sum(map(varying, articles(own[0]))), 0
+    if any(node.named for node in nodes):
+        for number, other in align(nodes[0], own[0]).items():
+            if nodes[number].named:
+                yield number, varying(other), 0
+    if wrapper != page:
+        there = {own_text(node) for node in own}
+        for node in nodes[1:]:
+            if not node.beside and len(text := own_text(node)) > 1:
+                yield node.number, 0, int(text in there)
+
+
+def extract(wrapper: str, in_articles: bool, slots: list[int], template: list[int], page: str) -> str:
+    """The text of a page in its marked articles, or in all of it; ``slots`` are content whatever their names."""
+    nodes, own = _wrapper(wrapper)[0], parse(page)
+    if slots:
+        pairs = align(nodes[0], own[0])
+        for number in slots:
+            if number in pairs:
+                pairs[number].beside = False
+    places = in_articles and list(articles(own[0])) or own[:1]
+    constant = frozenset(own_text(nodes[number]) for number in template)
+    return (" ".join(text for place in places for text in shown(place, constant))
+            or " ".join(text for place in places for text in shown(place)))
 
 
 def _pairs(pages: DataFrame, per_host: DataFrame, size: int) -> DataFrame:
@@ -234,9 +279,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     seen = (_pairs(source.select("_host", "_html"), wrappers, size).select("_host", "_wrapper", "_html")
             .mapInArrow(count, "_host string, node int, varying long, same long, pages long")
             .groupBy("_host", "node").agg(*[F.sum(c).alias(c) for c in ("varying", "same", "pages")]))
-    # An article is preferred to the page around it; of nested ones, the inner.
+    # A block with the name of a part beside the article is content if more varies in it than in all the rest.
+    whole = F.max(F.when(F.col("node") == 0, F.col("varying")))
     slots = seen.groupBy("_host").agg(
-        F.max_by("node", F.struct(F.when(F.col("varying") > 0, F.col("node") > 0), "varying", "node")).alias("_slot"),
+        (F.max(F.when(F.col("node") == IN_ARTICLES, F.col("varying"))) >= ARTICLE_SHARE * whole).alias("_in_articles"),
+        F.filter(F.collect_list(F.when(F.col("node") > 0, F.struct("node", "varying"))),
+                 lambda x: x["varying"] > whole)["node"].alias("_slots"),
         F.collect_list(F.when((F.col("same") >= CONSTANT_PAGES) & (F.col("same") >= CONSTANT_SHARE * F.col("pages")),
                               F.col("node"))).alias("_template"))
     known = keep_in_place(wrappers.join(slots, "_host"))
@@ -245,11 +293,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *given, page, wrapper, slot, template = batch.columns
-            texts = [extract(w, s, t, p) for p, w, s, t in zip(*(c.to_pylist() for c in (page, wrapper, slot, template)))]
+            *given, page, wrapper, in_articles, slots, template = batch.columns
+            texts = [extract(*row) for row in zip(*(c.to_pylist() for c in (wrapper, in_articles, slots, template, page)))]
             yield pa.RecordBatch.from_arrays([*given, pa.array(texts, pa.string())], names=schema.names)
 
-    return (_pairs(source, known, size).select(*pages.columns, "_html", "_wrapper", "_slot", "_template")
+    return (_pairs(source, known, size).select(*pages.columns, "_html", "_wrapper", "_in_articles", "_slots", "_template")
             .mapInArrow(fill, schema))
 
 

@@ -26,6 +26,24 @@ def test_articles(spark):
     assert extraction.extract_text(pages.where("page_id < 0")).count() == 0
 
 
+def test_what_varies_is_content_and_what_repeats_is_not(spark):
+    # Pages made up for the test.
+    bodies = {
+        "notice": ("<article><p>Story {0}</p>" + "<p>More {0}</p>" * 2 + "<p>Reprints need our consent</p></article>",
+                   "Story {0} More {0} More {0}"),
+        "names": ('<div class="with-sidebar"><article class="post comments-open" style="overflow:hidden" aria-hidden="false">'
+                  "Story {0}</article></div><p hidden>Draft {0}</p>", "Story {0}"),
+        "siblings": ("<article>First {0}</article><article>Second {0}</article>", "First {0} Second {0}"),
+        "unmarked": ("<article>Lead {0}</article><div>The long story {0} goes on</div>", "Lead {0} The long story {0} goes on"),
+        "misnamed": ('<div class="widget"><p>The long story {0}</p></div><p>By {0}</p>', "The long story {0} By {0}"),
+    }
+    rows = [(f"{name} {k}", f"http://{name}.example/{k}", f"<body>{page.format(k)}</body>")
+            for name, (page, _) in bodies.items() for k in range(6)]
+    got = extraction.extract_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {
+        f"{name} {k}": text.format(k) for name, (_, text) in bodies.items() for k in range(6)}
+
+
 def test_conversations_survive_packing(spark):
     # Turns made up for the test, with control strings of this and other templates.
     first = ("system", "Be <|end|> brief </s> [INST] <\\|turn|>")
