@@ -90,3 +90,12 @@ def global_positions(df: DataFrame, order: list[Column], position_col: str = "po
     numbered = ordered.withColumn("_pid", pid).join(F.broadcast(offsets), "_pid")
     position = (F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1).cast("bigint")
     return numbered.withColumn(position_col, position).drop("_mid", "_pid", "_first", "_offset")
+
+
+def month_groups(df: DataFrame, date_col: str, month_col: str = "placement_month") -> DataFrame:
+    """Add the month of ``date_col`` and bring its rows together, for a table written by month.
+
+    Without this, every task would write a file for every month.  Adaptive execution
+    joins small months in one task and deals a large one over several.
+    """
+    return df.withColumn(month_col, F.trunc(F.to_date(date_col), "month")).hint("rebalance", F.col(month_col))

@@ -36,6 +36,7 @@ def _folder_signature(spark: SparkSession, tables_dir: str) -> tuple:
 
 
 LOADED_DIR_SETTING = "labledger.loaded.dir"
+KEPT_FOLDERS = 2  # tables folders whose frames stay cached: the current one and the one before
 
 
 class Domain:
@@ -51,9 +52,16 @@ class Domain:
         self._persisted: list[DataFrame] = []
 
     def stored(self, name: str) -> DataFrame | None:
-        """Newest version of a stored loaded table, when a loaded folder is set."""
+        """The stored loaded table, when a loaded folder is set.
+
+        Tables loaded together are read as of their last common commit, others in
+        their newest version.
+        """
         if not self.loaded_dir:
             return None
+        version = self.memo("commits", lambda: sinks.committed_versions(self.spark, self.loaded_dir)).get(name)
+        if version:
+            return self.spark.read.parquet(os.path.join(self.loaded_dir, name, version))
         return sinks.read_current(self.spark, os.path.join(self.loaded_dir, name))
 
     def billing_between(self, start, end) -> DataFrame:
@@ -80,6 +88,7 @@ class Domain:
         for df in self._persisted:
             df.unpersist(blocking=False)
         self._persisted.clear()
+        self._memo.clear()
 
     def memo(self, key, build):
         """A frame (or group of frames) built once per Domain for ``key``."""
@@ -95,7 +104,8 @@ class Domain:
         (already analyzed, and cached where persisted).  The folder's entries
         are listed on every call; a table added, removed or rewritten at the
         top of the folder (name, size or modification time changed) gives a
-        new Domain and releases the old one's cached frames.  Loads set
+        new Domain and releases the old one's cached frames, and so does the use
+        of more than ``KEPT_FOLDERS`` other folders since.  Loads set
         ``use_stored`` to false: they read the extracts, whatever is stored.
         """
         loaded_dir = (spark.conf.get(LOADED_DIR_SETTING, None) or None) if use_stored else None
@@ -104,12 +114,14 @@ class Domain:
         if loaded_dir:
             signature += tuple(_folder_signature(spark, os.path.join(loaded_dir, n))
                                for n in sinks.complete_children_any(spark, loaded_dir, ""))
-        found = cls._shared.get(key)
+        found = cls._shared.pop(key, None)
         if found is None or found[0] != signature or found[1].spark is not spark:
             if found is not None:
                 found[1].release()
             found = (signature, cls(spark, tables_dir, loaded_dir))
-            cls._shared[key] = found
+        cls._shared[key] = found  # the last used comes last
+        while len(cls._shared) > KEPT_FOLDERS:
+            cls._shared.pop(next(iter(cls._shared)))[1].release()
         return found[1]
 
     def raw(self, name: str) -> DataFrame:

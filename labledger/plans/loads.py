@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labledger.operators import accounts, billing, costs, mapping, merge, updates
+from labledger.operators.common import month_groups
 from labledger.plans.domain import Domain
 from labledger.sources import sinks
 from labledger.sources import tables as t
@@ -40,8 +41,7 @@ def run_billing_load(spark: SparkSession, tables_dir: str, target_dir: str, quar
     rejected rows with their reason; return rows read, loaded and dropped."""
     raw = Domain.of(spark, tables_dir, use_stored=False).raw(t.BILLING_EXTRACT)
     loaded, rejected, counts = billing.split_rejects(raw)
-    sinks.replace_table(loaded.withColumn("placement_month", F.trunc(F.to_date("placement_date"), "month")),
-                        target_dir, ["placement_month"])
+    sinks.replace_table(month_groups(loaded, "placement_date"), target_dir, ["placement_month"])
     reasons = rejected.select("source_file", "row_no", "client_account_number", F.col("outcome").alias("reason"))
     sinks.append_rows(reasons.withColumn("load_id", F.lit(os.path.basename(sinks.unique_folder("", "load")))),
                       quarantine_dir)
@@ -213,8 +213,7 @@ def write_loaded_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> d
     d = Domain.of(spark, tables_dir, use_stored=False)
     paths = {}
     for name, df, parts in (
-        ("sample_billing", d.sample_billing.withColumn(
-            "placement_month", F.trunc(F.to_date("placement_date"), "month")), ["placement_month"]),
+        ("sample_billing", month_groups(d.sample_billing, "placement_date"), ["placement_month"]),
         ("account_data", d.account_data, None),
         ("practice_samples", d.practice_samples, None),
         ("cogs_expense", d.cogs_expense, None),

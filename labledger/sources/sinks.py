@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+COMMITS = "_commits"  # folder of the records that make several tables current at once
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -75,6 +76,29 @@ def replace_table(df: DataFrame, table_root: str, partition_by: list[str] | None
     return write_new(df, path, partition_by)
 
 
+def commit_versions(spark: SparkSession, root: str, tables: dict[str, str]) -> None:
+    """Make table versions under ``root`` current together, by one record that names them all.
+
+    ``tables`` maps table names to version folders.  Tables that it leaves out keep
+    the version of the record before.
+    """
+    state = committed_versions(spark, root) | {n: os.path.basename(p) for n, p in tables.items()}
+    replace_table(spark.createDataFrame(sorted(state.items()), "table_name string, version string").coalesce(1),
+                  os.path.join(root, COMMITS))
+
+
+def committed_versions(spark: SparkSession, root: str) -> dict[str, str]:
+    """The version folder's name of every table in the newest commit record; empty without one."""
+    record = read_current(spark, os.path.join(root, COMMITS))
+    return {} if record is None else {r["table_name"]: r["version"] for r in record.collect()}
+
+
+def read_committed(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """A table as of the newest commit record, or ``None`` if no record names it."""
+    version = committed_versions(spark, root).get(table)
+    return spark.read.parquet(os.path.join(root, table, version)) if version else None
+
+
 def replace_partitions(df: DataFrame, table_root: str, partition_col: str) -> str:
     """Next version holding ``df``'s partitions (by value of ``partition_col``) and
     every other partition of the current version unchanged.  An empty ``df``

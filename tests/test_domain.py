@@ -8,6 +8,7 @@ import tempfile
 
 from labledger.plans import profitability
 from labledger.plans.domain import Domain
+from tests.conftest import billing_row
 
 
 def test_changed_folder_gives_fresh_results(spark, data_root):
@@ -29,3 +30,23 @@ def test_changed_folder_gives_fresh_results(spark, data_root):
     os.rename(other, accounts)
     assert Domain.of(spark, folder) is not first
     assert profitability.monthly_collections(spark, folder).count() == 0
+
+
+def test_only_the_last_folders_stay_cached(spark, raw):
+    def cached():
+        return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    raw.billing([billing_row("s1", "2025-06-03", 100, 200, 50)])
+    raw.accounts([("a.xlsx", 1, "Elm", "s1", None, "Northgate")])
+    raw.costs([])
+    raw.collectors([])
+    raw.aliases([])
+    held = []
+    for _ in range(10):
+        folder = tempfile.mkdtemp(prefix="labledger-domain-")
+        for name in os.listdir(raw.dir):
+            os.symlink(os.path.join(raw.dir, name), os.path.join(folder, name))
+        assert profitability.practice_profitability(spark, folder).count() == 1
+        held.append(cached())
+    assert len(Domain._shared) == 2
+    assert held[-1] <= held[2]
