@@ -57,6 +57,12 @@ def _month_end(year: int, month: int) -> date:
     return date(year, month, calendar.monthrange(year, month)[1])
 
 
+def months_before(day: date, months: int) -> date:
+    """First day of the month that lies ``months`` months before that of ``day``."""
+    index = day.year * 12 + day.month - 1 - months
+    return date(index // 12, index % 12 + 1, 1)
+
+
 def _as_date(value: date | str | None) -> date:
     if value is None:
         return DEFAULT_AS_OF

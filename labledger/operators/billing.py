@@ -15,6 +15,8 @@ a later file.  Loading:
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,9 +132,17 @@ def sample_billing_schema() -> str:
     return ", ".join(types)
 
 
-def load_sample_billing(extract: DataFrame) -> DataFrame:
-    """The ``sample_billing`` table from a raw billing extract."""
-    return finish_sample_rows(pick_sample_rows(clean_billing_rows(extract)))
+def load_sample_billing(extract: DataFrame, placed_from: date | None = None) -> DataFrame:
+    """The ``sample_billing`` table from a raw billing extract.
+
+    With ``placed_from``, only samples placed on that day or later.  A sample takes the
+    row with its latest placement date, so rows placed before that day are left out
+    before any shuffle.
+    """
+    rows = clean_billing_rows(extract)
+    if placed_from:
+        rows = rows.where(F.col(TIMESTAMP_COLUMN) >= F.lit(placed_from))
+    return finish_sample_rows(pick_sample_rows(rows))
 
 
 def billing_outcomes(extract: DataFrame) -> DataFrame:

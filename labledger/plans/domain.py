@@ -14,14 +14,18 @@ instead (their newest versions), and period jobs read only the
 from __future__ import annotations
 
 import os
+from datetime import date
 from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labledger.functions.periods import months_before
 from labledger.operators import accounts, billing, costs
 from labledger.operators import profitability as prof
+from labledger.operators.rates import MAX_LAG
+from labledger.plans.daily_totals import read_daily_totals
 from labledger.sources import sinks
 from labledger.sources import tables as t
 
@@ -67,7 +71,8 @@ class Domain:
     def billing_between(self, start, end) -> DataFrame:
         """``sample_billing`` rows placed in ``[start, end]`` (calendar days).
 
-        From a stored table only the placement months of the range are read.
+        From a stored table only the placement months of the range are read.  From
+        the extract, older rows are dropped before billing is shuffled.
         """
         day = F.to_date(F.col("placement_date"))
         stored = self.stored("sample_billing")
@@ -75,7 +80,8 @@ class Domain:
             months = F.col("placement_month").between(F.lit(start.replace(day=1)), F.lit(end.replace(day=1)))
             return stored.where(months & day.between(F.lit(start), F.lit(end))).select(
                 *billing.SAMPLE_BILLING_COLUMNS)
-        return self.sample_billing.where(day.between(F.lit(start), F.lit(end)))
+        loaded = stored if stored is not None else billing.load_sample_billing(self.raw(t.BILLING_EXTRACT), start)
+        return loaded.where(day.between(F.lit(start), F.lit(end)))
 
     def persist(self, df: DataFrame) -> DataFrame:
         """Keep ``df`` (memory, spilling to disk) while this Domain is current."""
@@ -177,5 +183,24 @@ class Domain:
 
     @cached_property
     def daily(self) -> DataFrame:
-        """Attributed billing summed per practice, territory and day (persisted)."""
-        return self.persist(prof.daily_activity(self.samples))
+        """Attributed billing summed per practice, territory and day, all dates.
+
+        Read from the stored totals if they are up to date, else summed and persisted.
+        """
+        totals = read_daily_totals(self.spark, self.loaded_dir) if self.loaded_dir else None
+        return totals if totals is not None else self.persist(prof.daily_activity(self.samples))
+
+    def daily_for(self, first_month: date, end: date) -> DataFrame:
+        """The daily totals a report of ``first_month`` to ``end`` needs: its own days and
+        the months before it that its collection rates can reach."""
+        start = months_before(first_month, MAX_LAG)
+        if "daily" in self.__dict__:  # summed before in this session
+            return self.daily.where(F.col("day").between(F.lit(start), F.lit(end)))
+        return self.memo(("daily", start, end), lambda: self._daily_between(start, end))
+
+    def _daily_between(self, start: date, end: date) -> DataFrame:
+        totals = read_daily_totals(self.spark, self.loaded_dir, start, end) if self.loaded_dir else None
+        if totals is not None:
+            return totals
+        return self.persist(prof.daily_activity(
+            prof.attribute_samples(self.billing_between(start, end), self.account_data)))

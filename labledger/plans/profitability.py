@@ -37,7 +37,7 @@ def _tagged(d: Domain, p: Period, territory: str = "all") -> DataFrame:
 
 
 def _daily(d: Domain, p: Period, territory: str = "all") -> DataFrame:
-    tagged = prof.daily_in_period(d.daily, p.start, p.end)
+    tagged = prof.daily_in_period(d.daily_for(p.first_month, p.end), p.start, p.end)
     if territory != "all":
         tagged = tagged.where(F.col("territory") == territory)
     return tagged
@@ -48,7 +48,9 @@ def _monthly(d: Domain) -> DataFrame:
 
 
 def _rates_for(d: Domain, p: Period) -> DataFrame:
-    return rates.collection_rate(_monthly(d), p.first_month).withColumn(P, F.lit(p.first_month))
+    """Rates of the practices billed in the months that a rate of this period can reach."""
+    monthly = rates.monthly_collections_from_daily(d.daily_for(p.first_month, p.end))
+    return rates.collection_rate(monthly, p.first_month).withColumn(P, F.lit(p.first_month))
 
 
 COLLECTOR_MONTHS = {"march": "march_amount", "april": "april_amount", "may": "may_amount",
