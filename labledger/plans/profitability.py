@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labledger.functions.money import percent_text
-from labledger.functions.periods import Period, resolve_calendar
+from labledger.functions.periods import Period, months_before, resolve_calendar
 from labledger.operators import accounts
 from labledger.operators import profitability as prof
 from labledger.operators import rates
@@ -120,6 +120,18 @@ def _single(d: Domain, period: str, as_of, cost_months: str = "first",
     return p, _report_for(d, p, cost_months, collector_month)
 
 
+def period_rows(d: Domain, period: str, as_of, account_data: DataFrame | None = None) -> DataFrame:
+    """Unrounded report rows of a period, as if ``account_data`` were the account table."""
+    if account_data is None:
+        return _single(d, period, as_of)[1].rows
+    p = _period(period, as_of)
+    billed = d.billing_between(months_before(p.first_month, rates.MAX_LAG), p.end)
+    daily = d.persist(prof.daily_activity(prof.attribute_samples(billed, account_data)))
+    practice_rates = rates.collection_rate(rates.monthly_collections_from_daily(daily), p.first_month)
+    return _PeriodReport(d, prof.daily_in_period(daily, p.start, p.end),
+                         practice_rates.withColumn(P, F.lit(p.first_month)), p).rows
+
+
 def attribute_samples(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
                       territory: str = "all", as_of: date | str | None = None) -> DataFrame:
     """Billed samples placed in the period with their practice and territory."""

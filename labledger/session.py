@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="labledger-checkpoints-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
+
+
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for a job's tables, for callers that name none."""
+    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
