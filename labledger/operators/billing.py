@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from labledger.functions.dates import iso_date_sql, placement_timestamp_sql
 from labledger.functions.money import MONEY, money_sql
-from labledger.operators.common import normalize_headers
+from labledger.operators.common import normalize_headers, split_join
 
 KEY = "client_account_number"
 
@@ -153,16 +153,17 @@ def billing_outcomes(extract: DataFrame) -> DataFrame:
     ``no_placement_date`` or ``no_service_date``.  Exact copies count once.
 
     The best order per sample is a partial aggregate (small shuffle); the
-    rows are then shuffled once by sample -- a NULL sample number is its own
-    key -- and, because copies share their sample, de-duplicated within that
-    same partitioning.
+    rows are then shuffled once by sample and, because copies share their
+    sample, de-duplicated within that same partitioning.  Rows without a sample
+    number are one sample; as there can be many, several tasks share them.
     """
     clean = clean_billing_rows(extract)
     sample = F.struct(F.col(KEY).isNull().alias("n"), F.coalesce(F.col(KEY), F.lit("")).alias("k"))
     rows = clean.withColumn("_order", winner_order()).withColumn("_sample", sample)
     best = rows.groupBy(F.col("_sample").alias("_b_sample")).agg(F.max("_order").alias("_best"))
-    joined = rows.join(best, F.col("_sample") == F.col("_b_sample")).dropDuplicates(
-        ["_sample", "source_file", "row_no"])
+    joined = split_join(rows, best, ["_sample"], ["_b_sample"], F.struct("source_file", "row_no"), "inner",
+                        F.col("_sample.n"), F.col("_b_sample.n")).dropDuplicates(
+        ["_sample", "_part", "source_file", "row_no"])
     outcome = (
         F.when(F.col("_order") != F.col("_best"), F.lit(OUTCOME_SUPERSEDED))
         .when(F.col(TIMESTAMP_COLUMN).isNull(), F.lit(OUTCOME_NO_PLACEMENT))

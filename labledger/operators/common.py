@@ -99,3 +99,22 @@ def month_groups(df: DataFrame, date_col: str, month_col: str = "placement_month
     joins small months in one task and deals a large one over several.
     """
     return df.withColumn(month_col, F.trunc(F.to_date(date_col), "month")).hint("rebalance", F.col(month_col))
+
+
+def split_join(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str], spread: Column,
+               how: str = "left", hot: Column | None = None, hot_right: Column | None = None, parts: int = 64) -> DataFrame:
+    """Join on equal keys with the rows of a hot key dealt over ``parts`` tasks.
+
+    ``right`` has one row per key.  ``spread`` tells the left rows of a key apart; the right
+    row of a hot key is sent to every part.  ``hot`` and ``hot_right`` say which keys are hot
+    on either side: leave them out if the right side is small, and all keys count as hot.
+    """
+    everywhere = F.sequence(F.lit(0), F.lit(parts - 1))
+    part = F.pmod(F.xxhash64(spread), F.lit(parts)).cast("int")
+    left = left.withColumn("_part", part if hot is None else F.when(hot, part).otherwise(0))
+    right = right.withColumn("_right_part", F.explode(
+        everywhere if hot_right is None else F.when(hot_right, everywhere).otherwise(F.array(F.lit(0)))))
+    same = F.col("_part") == F.col("_right_part")
+    for a, b in zip(left_keys, right_keys):
+        same = same & (F.col(a) == F.col(b))
+    return left.join(right, same, how).drop("_right_part")

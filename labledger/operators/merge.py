@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labledger.operators.common import keep_first, keep_last
+from labledger.operators.common import keep_last
 
 
 def upsert(target: DataFrame | None, source: DataFrame, keys: list[str], order: Column,
@@ -49,7 +49,7 @@ def existing_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return source.join(target.select(key).distinct(), key, "left_semi")
 
 
-def insert_new_only(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Add one row for each unseen key, the least of its rows; existing rows are left alone."""
-    fresh = source.join(target.select(key), key, "left_anti").select(*target.columns)
-    return target.unionByName(keep_first(fresh, [key], F.struct(*target.columns)).select(*target.columns))
+def insert_new_only(target: DataFrame, source: DataFrame, key: str, order: Column) -> DataFrame:
+    """Add the last row, by ``order``, of each unseen key; existing rows are left alone."""
+    fresh = source.join(target.select(key), key, "left_anti")
+    return target.unionByName(keep_last(fresh, [key], order).select(*target.columns))

@@ -12,7 +12,6 @@ from labledger.functions.periods import (
 )
 from labledger.operators import payer, pl, summaries
 from labledger.operators import periods as tagging
-from labledger.operators import updates
 from labledger.operators.common import global_positions
 from labledger.plans.domain import Domain
 from labledger.sources import tables as t
@@ -249,18 +248,3 @@ def payer_mix(spark: SparkSession, tables_dir: str, practice: str | None = None,
     chosen = F.lit(practice) if practice is not None else payer.largest_practice(rows)
     return payer.payer_mix(rows.where(F.col("practice_name") == chosen)).select(
         "financial_class", "revenue", "percent")
-
-
-# -- collector requests -----------------------------------------------------
-
-def update_collector_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The next account_data after applying collector cost requests."""
-    d = Domain.of(spark, tables_dir)
-    return updates.update_collector_cost(d.account_data, d.raw(t.COLLECTOR_REQUESTS)).snapshot
-
-
-def set_collector_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The next account_data after applying collector flag requests."""
-    d = Domain.of(spark, tables_dir)
-    return updates.set_collector_flag(d.account_data, d.raw(t.COLLECTOR_REQUESTS)).snapshot
-

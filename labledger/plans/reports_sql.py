@@ -271,3 +271,11 @@ winners AS (
 SELECT a.account_number, a.practice_name, a.sales_rep, a.territory,
   COALESCE(w.collector_flag, a.collector) AS collector, a.collector_cost
 FROM account_data a LEFT JOIN winners w ON a.practice_name = w.practice_name"""
+
+PRACTICE_COLLECTOR_COST_SQL = "WITH " + ACCOUNT_DATA_CTE + "," + _REQUESTS + r""",
+winners AS (
+  SELECT practice_name, arg_max(collector_cost, (requested_at, request_id)) AS cost FROM requests
+  WHERE action = 'collector_cost' AND practice_name <> '' AND collector_cost IS NOT NULL GROUP BY practice_name
+)
+SELECT a.* REPLACE (CAST(COALESCE(w.cost, a.collector_cost) AS DECIMAL(10,2)) AS collector_cost)
+FROM account_data a LEFT JOIN winners w ON a.practice_name = w.practice_name"""

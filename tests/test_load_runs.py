@@ -62,3 +62,41 @@ def test_collector_request_run(spark, data_root):
     assert spark.read.parquet(os.path.join(out, "rejects")).count() == report["rejected"] > 0
     snapshot = spark.read.parquet(report["path"])
     assert snapshot.count() == loads.load_account_data(spark, tables_dir).count()
+
+
+def _log(spark, folder):
+    return {(r["load"], r["figure"]): r["value"] for r in spark.read.parquet(os.path.join(folder, "load_log")).collect()}
+
+
+def test_load_jobs_store_their_table_and_log_figures(spark, data_root):
+    tables_dir = os.path.join(data_root, "odd")
+
+    def run(job):
+        folder = tempfile.mkdtemp(prefix="labledger-job-")
+        table = job(spark, tables_dir, folder)
+        assert table.inputFiles() and all(folder in f for f in table.inputFiles())
+        return folder, table.count(), _log(spark, folder)
+
+    folder, rows, log = run(loads.load_sample_billing)
+    rejects = spark.read.parquet(os.path.join(folder, "quarantine"))
+    assert log["sample_billing", "loaded"] == rows
+    assert log["sample_billing", "read"] == rows + rejects.where("reason IS NOT NULL").count()
+    folder, rows, log = run(loads.split_rejects)
+    assert sum(log.values()) == rows
+    assert spark.read.parquet(os.path.join(folder, "quarantine")).count() == rows - log["billing_outcomes", "loaded"]
+    _, rows, log = run(loads.load_account_data)
+    assert log["account_data", "rows"] == rows == sum(v for (_, name), v in log.items() if name.startswith("territory"))
+    for job, name in ((loads.load_cogs_expense, "cogs_expense"), (loads.load_pl_consolidated, "pl_consolidated")):
+        folder, rows, log = run(job)
+        assert log[name, "rows"] == rows
+        assert spark.read.parquet(os.path.join(folder, "preview", "version=1")).count() == min(rows, 10)
+    assert run(loads.load_collectors)[2]["collectors", "collectors"] >= 1
+    for job in (loads.load_account_mapping, loads.insert_new_mappings):
+        _, rows, log = run(job)
+        assert log["account_territory_mapping", "rows"] == rows and log["account_territory_mapping", "known_keys"] > 0
+    for job in (loads.update_collector_cost, loads.practice_collector_cost, loads.set_collector_flag):
+        folder, _, log = run(job)
+        rejected = spark.read.parquet(os.path.join(folder, "rejected", "version=1"))
+        assert rejected.where("reason IS NULL").count() == 0
+        assert sorted(log.values()) == sorted([rejected.count(), spark.read.parquet(
+            os.path.join(folder, "not_found", "version=1")).count()])

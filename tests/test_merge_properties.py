@@ -75,7 +75,7 @@ def test_existing_keys_and_insert_new_only(spark):
     source = spark.createDataFrame([("A2", "West"), ("A3", "East"), ("A3", "East")],
                                    "account_number string, territory string")
     assert {r["account_number"] for r in existing_keys(target, source, "account_number").collect()} == {"A2"}
-    merged = {(r["account_number"], r["territory"]) for r in insert_new_only(target, source, "account_number").collect()}
+    merged = {(r["account_number"], r["territory"]) for r in insert_new_only(target, source, "account_number", source["territory"]).collect()}
     assert merged == {("A1", "North"), ("A2", "South"), ("A3", "East")}
 
 

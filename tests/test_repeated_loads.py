@@ -66,9 +66,10 @@ def test_second_mapping_file_keeps_and_updates_accounts(spark, raw):
 def test_a_repeated_new_key_is_inserted_once(spark):
     columns = "account_number string, territory string"
     target = spark.createDataFrame([("A1", "North")], columns)
-    source = spark.createDataFrame([("A1", "West"), ("A3", "West"), ("A3", "East"), ("A3", "East")], columns)
-    merged = insert_new_only(target, source, "account_number").collect()
-    assert sorted(map(tuple, merged)) == [("A1", "North"), ("A3", "East")]
+    source = spark.createDataFrame([("A1", "West", 1), ("A3", "East", 2), ("A3", "West", 4), ("A3", "East", 3)],
+                                   columns + ", row_no int")
+    merged = insert_new_only(target, source, "account_number", source["row_no"]).collect()
+    assert sorted(map(tuple, merged)) == [("A1", "North"), ("A3", "West")]  # the last row wins
 
 
 def test_payer_mix_of_a_negative_total(spark):

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from labledger.plans import reports, reports_sql
+from labledger.plans import loads, reports, reports_sql
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -30,8 +30,9 @@ CASES = [
     (reports.billing_by_fallback_key, reports_sql.BILLING_BY_FALLBACK_KEY_SQL),
     (reports.payer_mix, reports_sql.PAYER_MIX_SQL),
     (reports.payer_mix_all_practices, reports_sql.PAYER_MIX_ALL_PRACTICES_SQL),
-    (reports.update_collector_cost, reports_sql.UPDATE_COLLECTOR_COST_SQL),
-    (reports.set_collector_flag, reports_sql.SET_COLLECTOR_FLAG_SQL),
+    (loads.update_collector_cost, reports_sql.UPDATE_COLLECTOR_COST_SQL),
+    (loads.practice_collector_cost, reports_sql.PRACTICE_COLLECTOR_COST_SQL),
+    (loads.set_collector_flag, reports_sql.SET_COLLECTOR_FLAG_SQL),
 ]
 
 
