@@ -3,7 +3,11 @@
 Every source gets a share of all words by its weight. What a source is to give,
 over what it has, is its repetition rate: each of its documents is taken
 floor(rate) times, and once more with a probability equal to the fraction. The
-draw is a hash of the document's id, so runs agree.
+draw is a hash of a seed and the document's id, so runs agree.
+
+One draw can miss the target of a source with few documents, or a very long one, by
+far. So each source draws with ``SEEDS`` seeds at once, in one pass that only adds up
+words, and uses the seed that comes nearest to its target.
 """
 
 from __future__ import annotations
@@ -11,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labledger.llm.frames import read_documents
+from labledger.llm.frames import keep_in_place, read_documents
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
+SEEDS = 32
 BROADCAST_SOURCES = 50_000
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -54,6 +59,21 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
         F.coalesce(F.try_divide("target", F.col("source_size").cast("double")), F.lit(0.0)).alias("rate"))
 
 
+def drawn(seed: Column, rate: Column) -> Column:
+    """Whether a document is taken once more than floor(rate) times."""
+    return F.pmod(F.xxhash64(seed, F.col("doc_id")), F.lit(1 << 40)) / float(1 << 40) < rate - F.floor(rate)
+
+
+def nearest_seeds(sizes: DataFrame, targets: DataFrame, seed: int = 0, seeds: int = SEEDS) -> DataFrame:
+    """``targets`` with the ``seed`` whose draws bring each source nearest to its target."""
+    more = [F.coalesce(F.sum(F.when(drawn(F.lit(seed + k), F.col("rate")), F.col("size"))), F.lit(0)) for k in range(seeds)]
+    missed = F.array(*[F.struct(F.abs(F.floor(F.first("rate")) * F.first("source_size") + m - F.first("target")).alias("by"),
+                                F.lit(seed + k).alias("seed")) for k, m in enumerate(more)])
+    best = (sizes.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+            .groupBy("source").agg(F.array_min(missed)["seed"].alias("seed")).withColumnRenamed("source", "_source"))
+    return targets.join(best, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+
+
 def with_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
                 seed: int = 0) -> DataFrame:
     """Documents with ``size`` in words, ``source_size``, ``target`` and ``copies``, the times each is taken.
@@ -63,14 +83,14 @@ def with_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
     replaced.
     """
     docs = docs.drop("size", "source_size", "target", "copies").withColumn("size", count_words(F.col("text")))
-    targets = source_targets(docs.select("source", "size"), weights, max_repeats).select(
-        F.col("source").alias("_source"), "source_size", "target", F.col("rate").alias("_rate")).persist()
-    if targets.count() <= BROADCAST_SOURCES:
-        targets = F.broadcast(targets)
-    chance = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 40)) / float(1 << 40)
-    copies = F.floor("_rate") + F.when(chance < F.col("_rate") - F.floor("_rate"), 1).otherwise(0)
-    return (docs.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("copies", copies.cast("long")).drop("_source", "_rate"))
+    sizes = keep_in_place(docs.select("doc_id", "source", "size"))
+    targets = keep_in_place(source_targets(sizes, weights, max_repeats))
+    few = targets.count() <= BROADCAST_SOURCES
+    targets = keep_in_place(nearest_seeds(sizes, F.broadcast(targets) if few else targets, seed)).select(
+        F.col("source").alias("_source"), "source_size", "target", F.col("rate").alias("_rate"), F.col("seed").alias("_seed"))
+    copies = F.floor("_rate") + F.when(drawn(F.col("_seed"), F.col("_rate")), 1).otherwise(0)
+    return (docs.join(F.broadcast(targets) if few else targets, F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("copies", copies.cast("long")).drop("_source", "_rate", "_seed"))
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
