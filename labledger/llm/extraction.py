@@ -2,7 +2,8 @@
 
 Pages of a host share a template. One page of each host serves as its wrapper. What
 an element of the wrapper says on most other pages too is template, and left out
-inside articles as well; what varies from page to page is content. Elements
+inside articles as well; what varies from page to page is content. In an article, a
+heading that repeats stays if what follows it varies. Elements
 marked as articles are the slot for it if they hold nearly all varying text of the
 host; otherwise the whole page is. Menus, adverts and the like may vary too; they are
 known by their elements and names. A name does not count against most of the varying
@@ -46,6 +47,7 @@ STATE_WORDS = {"with", "has", "no", "without", "open", "closed"}
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CLOSED_BY_BLOCK = {"p"}
 CLOSED_BY_SAME = {"li", "dt", "dd", "tr", "td", "th", "option"}
 
@@ -59,7 +61,7 @@ _HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)"
 class Node:
     """An element that makes a block; ``parts`` holds its texts and inner blocks in order."""
 
-    __slots__ = ("tag", "parts", "blocks", "number", "beside", "named", "article")
+    __slots__ = ("tag", "parts", "blocks", "number", "beside", "named", "article", "inside")
 
     def __init__(self, tag: str, attributes: str, inside_article: bool):
         self.tag, self.parts, self.blocks, self.number = tag, [], [], 0
@@ -72,6 +74,7 @@ class Node:
         self.beside = hidden or tag in BESIDE or (tag == "header" and not inside_article)
         self.named = self.named and not self.beside
         self.beside = self.beside or self.named
+        self.inside = inside_article or (self.article and not self.beside)
 
     def runs(self) -> Iterator[str | Node]:
         """The texts of this block and its inner blocks in order; white space is made single spaces."""
@@ -109,7 +112,7 @@ def parse(page: str) -> list[Node]:
         if open_nodes[-1].tag in CLOSED_BY_BLOCK and tag not in VOID or (
                 tag in CLOSED_BY_SAME and open_nodes[-1].tag == tag):
             open_nodes.pop()
-        node = Node(tag, m[4], any(n.article and not n.beside for n in open_nodes))
+        node = Node(tag, m[4], open_nodes[-1].inside)
         node.number = len(nodes)
         nodes.append(node)
         open_nodes[-1].parts.append(node)
@@ -140,25 +143,30 @@ def align(a: Node, b: Node) -> dict[int, Node]:
     def same(x: Node, y: Node) -> bool:
         return x.tag == y.tag and x.beside == y.beside and x.article == y.article
 
-    def weigh(x: Node, y: Node) -> int:
-        """Most nodes that can be paired when x is paired with y."""
+    def weight(x: Node, y: Node) -> int:
+        """Most nodes that can be paired when x is paired with y, whose inner blocks are weighed already."""
         if not same(x, y):
             return 0
-        if not x.blocks or not y.blocks:
-            return 1
-        key = (x.number, y.number)
-        if key not in weights:
-            row = [0] * (len(y.blocks) + 1)
-            table = [row]
-            for child in x.blocks:
-                last, row = row, [0]
-                for k, other in enumerate(y.blocks):
-                    row.append(max(last[k + 1], row[k], last[k] + weigh(child, other)))
-                table.append(row)
-            weights[key] = table
-        return 1 + weights[key][-1][-1]
-
-    todo = [(a, b)] if weigh(a, b) else []
+        return 1 + weights[x.number, y.number][-1][-1] if x.blocks and y.blocks else 1
+
+    todo = [(a, b)] if same(a, b) else []
+    while todo:  # inner blocks first
+        x, y = todo[-1]
+        inner = [(c, d) for c in x.blocks for d in y.blocks
+                 if c.blocks and d.blocks and (c.number, d.number) not in weights and same(c, d)]
+        if inner:
+            todo += inner
+            continue
+        todo.pop()
+        row = [0] * (len(y.blocks) + 1)
+        table = weights[x.number, y.number] = [row]
+        for child in x.blocks:
+            last, row = row, [0]
+            for k, other in enumerate(y.blocks):
+                row.append(max(last[k + 1], row[k], last[k] + weight(child, other)))
+            table.append(row)
+
+    todo = [(a, b)] if same(a, b) else []
     while todo:
         x, y = todo.pop()
         pairs[x.number] = y
@@ -174,14 +182,29 @@ def align(a: Node, b: Node) -> dict[int, Node]:
     return pairs
 
 
-def shown(node: Node, template: frozenset = frozenset()) -> Iterator[str]:
-    """Texts of a block and those inside it, in page order, without template and parts beside the article."""
-    constant = bool(template) and own_text(node) in template
-    for part in node.runs():
-        if isinstance(part, Node):
+def shown(node: Node, template: frozenset = frozenset(), headings: bool = False) -> Iterator[str]:
+    """Texts of a block and those inside it, in page order, without template and parts beside the article.
+
+    With ``headings``, those that are template stay if the text after them is not.
+    """
+    def opened(block: Node) -> tuple[Iterator[str | Node], bool, bool]:
+        return block.runs(), bool(template) and own_text(block) in template, headings and block.tag in HEADINGS
+
+    held: list[str] = []
+    open_blocks = [opened(node)]
+    while open_blocks:
+        runs, constant, heading = open_blocks[-1]
+        part = next(runs, None)
+        if part is None:
+            open_blocks.pop()
+        elif isinstance(part, Node):
             if not part.beside:
-                yield from shown(part, template)
-        elif not constant:
+                open_blocks.append(opened(part))
+        elif constant:
+            held = [*held, part] if heading else []
+        else:
+            yield from held
+            held = []
             yield part
 
 
@@ -191,12 +214,15 @@ def own_text(node: Node) -> tuple[str, ...]:
 
 def articles(node: Node) -> Iterator[Node]:
     """Marked articles in page order; of nested ones, the outer."""
-    for block in node.blocks:
-        if not block.beside:
-            if block.article:
-                yield block
-            else:
-                yield from articles(block)
+    open_blocks = [iter(node.blocks)]
+    while open_blocks:
+        block = next(open_blocks[-1], None)
+        if block is None:
+            open_blocks.pop()
+        elif block.article and not block.beside:
+            yield block
+        elif not block.beside:
+            open_blocks.append(iter(block.blocks))
 
 
 @lru_cache(maxsize=256)
@@ -240,7 +266,7 @@ def extract(wrapper: str, in_articles: bool, slots: list[int], template: list[in
                 pairs[number].beside = False
     places = in_articles and list(articles(own[0])) or own[:1]
     constant = frozenset(own_text(nodes[number]) for number in template)
-    return (" ".join(text for place in places for text in shown(place, constant))
+    return (" ".join(text for place in places for text in shown(place, constant, in_articles))
             or " ".join(text for place in places for text in shown(place)))
 
 
@@ -252,8 +278,9 @@ def _pairs(pages: DataFrame, per_host: DataFrame, size: int) -> DataFrame:
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the article of each page in ``html``; ``url`` tells the host.
 
-    Pages without a url form one host. A host's only page is its own wrapper. An
-    empty or null page has an empty text; equal pages have equal texts; an input
+    Pages without a url form one host. A host's only page is its own wrapper. Text that
+    repeats counts as template from ``CONSTANT_PAGES`` pages of a host on; smaller hosts
+    keep theirs. Pages may be of any length and nested to any depth. An empty or null page has an empty text; equal pages have equal texts; an input
     column named ``text`` is replaced.
     """
     pages = pages.drop("text")
