@@ -46,10 +46,12 @@ def find_spans(text: str, encoding, chars_per_token: float = CHARS_PER_TOKEN) ->
     spans = [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(*m.span(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text) if len(m[0]) >= 24]
-    taken = sorted(spans)
+    taken = [(start, end) for start, end, _ in sorted(spans)]
+    reach, at = 0, 0  # both lists run through the text, so each is walked once
     for m in _RUN.finditer(text):
-        if (_KEY.search(m[0]) and not _KNOWN.fullmatch(m[0])
-                and not any(start < m.end() and m.start() < end for start, end, _ in taken)
+        while at < len(taken) and taken[at][0] < m.end():
+            reach, at = max(reach, taken[at][1]), at + 1
+        if (reach <= m.start() and _KEY.search(m[0]) and not _KNOWN.fullmatch(m[0])
                 and len(m[0]) < chars_per_token * len(encoding.encode_ordinary(m[0]))):
             spans.append((*m.span(), "random"))
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
