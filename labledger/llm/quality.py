@@ -27,6 +27,7 @@ _SYMBOL, _UPPER, _LETTER, _INNER = (np.zeros(256, bool) for _ in range(4))
 _SYMBOL[list(b"#*$%&|<>")] = True
 _UPPER[ord("A"):ord("Z") + 1] = True
 _LETTER[ord("A"):ord("Z") + 1] = _LETTER[ord("a"):ord("z") + 1] = True
+_LETTER[0xC3:0xF5], _LETTER[0xE2] = True, False  # first bytes of other letters; 0xE2 begins punctuation and symbols
 _INNER[0x80:0xC0] = True  # bytes of a character after its first
 
 
@@ -109,7 +110,7 @@ def many_symbols(texts: Texts) -> np.ndarray:
 
 
 def many_capitals(texts: Texts) -> np.ndarray:
-    """Over half of the letters are capitals."""
+    """Over half of the letters, of any script, are A to Z."""
     words = texts.words
     return 2 * words.bytes_where(_UPPER[words.data]) > words.bytes_where(_LETTER[words.data])
 
