@@ -30,6 +30,7 @@ def with_text_columns(docs: DataFrame, fields: str, compute: Callable[[pa.Array]
                 part = batch.slice(begin, end - begin)
                 new = compute(texts.slice(begin, end - begin))
                 yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(x) for x in new)], names=schema.names)
+            pa.default_memory_pool().release_unused()  # else a worker keeps it while idle
 
     return docs.mapInArrow(run, schema)
 

@@ -116,6 +116,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                 for key, set_id, number in rows:
                     yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(set_id), pa.nulls(len(key), pa.int64()),
                                                       pa.array(number)], names=["key", "set_id", "doc_id", "number"])
+            pa.default_memory_pool().release_unused()
     return docs.select("doc_id", "text").mapInArrow(run, _ROW)
 
 
