@@ -12,6 +12,7 @@ from labledger.functions.periods import (
 )
 from labledger.operators import payer, pl, summaries
 from labledger.operators import periods as tagging
+from labledger.operators import profitability as prof
 from labledger.operators.common import global_positions
 from labledger.plans.domain import Domain
 from labledger.sources import tables as t
@@ -222,7 +223,8 @@ def practice_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _fallback(d: Domain, period: str, as_of) -> DataFrame:
     p = resolve_calendar(period, as_of)
-    return payer.billing_by_fallback_key(d.account_data, d.billing_between(p.start, p.end))
+    return payer.billing_by_fallback_key(d.account_data, d.billing_between(
+        p.start, p.end, ("account_number", *prof.BILLED_COLUMNS)))
 
 
 def billing_by_fallback_key(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,

@@ -4,8 +4,10 @@ in batch plans, and no nested-loop joins where an equi-join is meant."""
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from labledger.plans import profitability, reports
+from labledger.plans.domain import Domain
 
 
 def _plan(df) -> str:
@@ -47,3 +49,11 @@ def test_top_lists_are_limited_before_the_shuffle(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     plan = _plan(reports.top_accounts(spark, base))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_reports_shuffle_only_the_billing_columns_they_use(spark, data_root):
+    d = Domain(spark, os.path.join(data_root, "sf0.001"))
+    day = date(2025, 6, 1)
+    for billed in (d.billed, d.billing_between(day, day)):
+        scan = billed._jdf.queryExecution().optimizedPlan().collectLeaves().head().output().mkString(" ")
+        assert "initial_balance" in scan and "insurance_name" not in scan and "medical_record_number" not in scan
