@@ -55,5 +55,5 @@ def test_reports_shuffle_only_the_billing_columns_they_use(spark, data_root):
     d = Domain(spark, os.path.join(data_root, "sf0.001"))
     day = date(2025, 6, 1)
     for billed in (d.billed, d.billing_between(day, day)):
-        scan = billed._jdf.queryExecution().optimizedPlan().collectLeaves().head().output().mkString(" ")
+        scan = billed._jdf.queryExecution().sparkPlan().collectLeaves().head().output().mkString(" ")
         assert "initial_balance" in scan and "insurance_name" not in scan and "medical_record_number" not in scan
