@@ -41,5 +41,20 @@ def keep_in_place(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def keep_without_shuffles(df: DataFrame) -> DataFrame:
+    """:func:`keep_in_place`, and remove the files shuffled on the way at once.
+
+    Otherwise they stay until the driver collects its garbage, which in a job of many
+    steps is after the last one.
+    """
+    spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        return keep_in_place(df.select("*"))  # a frame takes the setting when it is made
+    finally:
+        spark.conf.set(setting, before)
+
+
 def read_documents(spark: SparkSession, tables: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labledger.llm.frames import keep_in_place, read_documents
+from labledger.llm.frames import keep_without_shuffles, read_documents
 from labledger.llm.words import chunks, mix, split_words
 
 LEAST = 2                     # occurrences of a context and of a continuation
@@ -122,7 +122,7 @@ def grow(sequences: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``code``, ``n``, ``log`` and ``gain``, which is 0 for those not kept.
     """
     own, above = F.log((F.col("n") - DISCOUNT) / F.col("total")), F.col("above")
-    rows = keep_in_place(
+    rows = keep_without_shuffles(
         sequences.join(known.select(F.col("code").alias("context"), F.col("n").alias("total")), "context")
         .join(known.select(F.col("code").alias("shorter"), F.col("log").alias("above")), "shorter")
         .select("context", "code", "n", "total", "above", F.when(F.col("n") * F.abs(own - above) > GAIN, own).alias("own")))
@@ -130,7 +130,7 @@ def grow(sequences: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.sum(F.exp("own")).alias("kept"), F.sum(F.exp("above")).alias("before"), F.count("own").alias("size"),
         F.sum(F.col("n") * (F.col("own") - above)).alias("gained"), (F.max("total") - F.sum("n")).alias("others"))
     rest = F.log(F.greatest(1 - F.col("kept"), F.lit(1e-9)) / F.greatest(1 - F.col("before"), F.lit(1e-9)))
-    contexts = keep_in_place(
+    contexts = keep_without_shuffles(
         sums.withColumn("rest", rest)
         .where((F.col("gained") + F.col("others") * F.col("rest") > GAIN * F.col("size")) & (F.col("before") < 1 - 1e-6))
         .select("context", "rest"))
@@ -150,7 +150,7 @@ def grow_tree(training: DataFrame, counts: DataFrame, scale: float) -> DataFrame
     shared = training.sparkSession.sparkContext.broadcast
     words = counts.where(F.col("n") >= LEAST).withColumn("log", F.log((F.col("n") + 0.5) / scale))
     after_one, pairs = grow(with_codes(tally(training, pairs_of).where(F.col("n") >= LEAST)), words)
-    pairs = keep_in_place(pairs)
+    pairs = keep_without_shuffles(pairs)
     cells = shared(bit_map(pairs))
 
     def frequent_triples(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,7 +168,7 @@ def grow_tree(training: DataFrame, counts: DataFrame, scale: float) -> DataFrame
     tree = parts[0]
     for part in parts[1:]:
         tree = tree.unionByName(part)
-    return keep_in_place(tree.groupBy("code").agg(*[F.sum(c).alias(c) for c in ("n", "gain", "rest", "word")]))
+    return keep_without_shuffles(tree.groupBy("code").agg(*[F.sum(c).alias(c) for c in ("n", "gain", "rest", "word")]))
 
 
 def count_words(training: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def count_words(training: DataFrame) -> DataFrame:
     def alone(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(len(tokens), np.int64), tokens
 
-    return keep_in_place(tally(training, alone).select(F.col("shorter").alias("code"), "n"))
+    return keep_without_shuffles(tally(training, alone).select(F.col("shorter").alias("code"), "n"))
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -224,7 +224,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     schema = StructType([*(docs.schema[c] for c in given), *StructType.fromDDL(
         "n_tokens bigint, _known bigint, _base double, _score double, _rare array<bigint>")])
-    rows = keep_in_place(docs.select("text", *given).mapInArrow(run, schema)
+    rows = keep_without_shuffles(docs.select("text", *given).mapInArrow(run, schema)
                          .withColumn("_row", F.monotonically_increasing_id()))
     # All other sequences get their weights from the table; those not in it weigh nothing.
     found = (rows.select("_row", F.explode("_rare").alias("code")).join(tree.where(~is_common), "code").groupBy("_row")
