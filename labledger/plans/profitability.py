@@ -84,7 +84,8 @@ class _PeriodReport:
                  cost_months: str = "first", collector_month: str = "june"):
         self.d = d
         self.month_col = _collector_column(collector_month)
-        self.volume = prof.volume_from_daily(tagged_daily)
+        # Several branches read both; they are far smaller than the daily totals.
+        self.volume = d.persist(prof.volume_from_daily(tagged_daily))
         self.counts = prof.counts_from_daily(tagged_daily)
         if period is None:
             self.pools = prof.cost_pools(d.cogs_expense, self.volume)
@@ -94,7 +95,7 @@ class _PeriodReport:
             self.pools = prof.cost_pools_for_months(d.cogs_expense, _months_of(period), period.first_month)
         else:
             raise ValueError(f"cost_months is 'first' or 'all', not {cost_months!r}")
-        self.rates = rate_frame
+        self.rates = d.persist(rate_frame)
         self.collector_costs = prof.territory_collector_costs(d.collectors, self.month_col)
         self.match = prof.match_collector(self.volume.select("practice_name"), d.collectors, self.month_col)
 
