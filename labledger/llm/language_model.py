@@ -15,6 +15,7 @@ probability for. The score of a text is the sum over all its sequences.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labledger.llm.frames import keep_without_shuffles, read_documents
-from labledger.llm.words import chunks, mix, split_words
+from labledger.llm.frames import TemporaryTables, keep_without_shuffles, read_documents, without_shuffles
+from labledger.llm.words import chunks, mix, split_words, unmix
 
 LEAST = 2                     # occurrences of a context and of a continuation
 DISCOUNT = 0.5                # taken from each count in a context
@@ -31,9 +32,12 @@ GAIN = 3.0                    # log-likelihood that each kept continuation must
 END = -1                      # the token after the last word, as a word hash
 # These two only save shuffling: sequences with this share of all tokens are known to
 # every task, and a bit map of this many 64-bit cells tells most of those in no table.
-COMMON_SHARE = 1 / 1_000_000
+COMMON_SHARE = 1 / 4_000_000
 CELLS = 1 << 20
+LOOK_UPS = 2                  # in so many steps, other sequences are looked up; the disk holds one at a time
+PART_TOKENS = 1_000_000       # of the training texts, for each group of sequences that a task holds
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +60,11 @@ def joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return mix(context.view(np.uint64) * _BASE + shorter.view(np.uint64)).view(np.int64)
 
 
+def context_of(code: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The context that was joined with ``shorter`` to ``code``."""
+    return ((unmix(code.view(np.uint64)) - shorter.view(np.uint64)) * _INVERSE).view(np.int64)
+
+
 def pairs_of(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each token with the one before; a text begins after an end."""
     return np.concatenate([[END], tokens[:-1]]).astype(np.int64), tokens
@@ -71,7 +80,8 @@ def triples_of(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def bit_map(codes: DataFrame) -> np.ndarray:
     """A bit for each ``code``, by its hash."""
     cell, bit = F.col("code").bitwiseAND(CELLS - 1), F.expr("shiftleft(1L, cast(shiftrightunsigned(code, 58) as int))")
-    rows = codes.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    with without_shuffles(codes.sparkSession):
+        rows = codes.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
     cells = np.zeros(CELLS, np.uint64)
     cells[rows.column("cell").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
     return cells
@@ -82,101 +92,180 @@ def may_have(cells: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (cells[codes & (CELLS - 1)] >> (codes.view(np.uint64) >> np.uint64(58))) & np.uint64(1) == 1
 
 
-def tally(docs: DataFrame, sequences: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """``context``, ``shorter`` and ``n`` for all sequences of all texts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pack(columns: list[np.ndarray]) -> bytes:
+    """Parallel columns of 64-bit integers, the first one rising, as bytes that compress well."""
+    first = np.diff(columns[0], prepend=0)
+    return b"".join(np.ascontiguousarray(c.astype(np.int64)).view(np.uint8).reshape(-1, 8).T.tobytes()
+                    for c in (first, *columns[1:]))
+
+
+def unpack(held: bytes, columns: int) -> np.ndarray:
+    """The columns that were packed."""
+    values = np.frombuffer(held, np.uint8).reshape(columns, 8, -1).transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]
+    values[0] = np.cumsum(values[0])
+    return values
+
+
+def packs(parts: int, code: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each part of the range of codes; ``code`` is sorted."""
+    part = part_of(code, parts)
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
+    held = [pack([c[begin:end] for c in (code, *columns)]) for begin, end in zip(cuts[:-1], cuts[1:])]
+    return pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]]), pa.array(held, pa.binary())], names=["part", "held"])
+
+
+def part_of(code, parts: int):
+    """Which of so many equal parts of the range of all codes has this one (an array or a column)."""
+    if isinstance(code, np.ndarray):
+        return ((code >> 32) + (1 << 31)) * parts >> 32
+    return F.shiftright((F.shiftright(code, 32) + F.lit(1 << 31)) * F.lit(parts).cast("long"), 32)
+
+
+def summed(code: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each different code is first met, in the order of codes, and the sum of its counts."""
+    order = np.argsort(code)
+    new = np.flatnonzero(np.diff(code[order], prepend=code[order[:1]] - 1))
+    return order[new], np.add.reduceat(n[order], new) if len(new) else n[:0]
+
+
+def repeated(docs: DataFrame, sequences: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], parts: int) -> DataFrame:
+    """``context``, ``shorter``, ``n`` and ``code`` of all sequences that the texts have at least ``LEAST`` times.
+
+    Most sequences occur once. So tasks do not send a row for each, but one for each of
+    ``parts`` parts of the range of codes, with all their sequences in it.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = []
             for begin, end in chunks(batch.column(0)):
                 context, shorter = sequences(tokens_of(batch.column(0).slice(begin, end - begin))[0])
-                code, at, n = np.unique(joined(context, shorter), return_index=True, return_counts=True)
-                held.append((code, context[at], shorter[at], n))
-            if not held:
-                continue
-            code, context, shorter, n = (np.concatenate(x) for x in zip(*held))
-            _, at, place = np.unique(code, return_index=True, return_inverse=True)
-            n = np.bincount(place, weights=n, minlength=len(at)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(context[at]), pa.array(shorter[at]), pa.array(n)],
-                                             names=["context", "shorter", "n"])
-
-    return (docs.select("text").mapInArrow(run, "context bigint, shorter bigint, n bigint")
-            .groupBy("context", "shorter").agg(F.sum("n").alias("n")))
+                held.append((joined(context, shorter), shorter))
+            if held:
+                code, shorter = (np.concatenate(x) for x in zip(*held))
+                at, n = summed(code, np.ones(len(code), np.int64))
+                yield packs(parts, code[at], shorter[at], n)
 
+    def total(part: pa.Table) -> pa.Table:
+        code, shorter, n = np.concatenate([unpack(x.as_buffer(), 3) for x in part.column("held")], axis=1)
+        at, n = summed(code, n)
+        at, n = at[n >= LEAST], n[n >= LEAST]
+        return pa.table({"context": context_of(code[at], shorter[at]), "shorter": shorter[at], "n": n, "code": code[at]})
 
-def with_codes(sequences: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            context, shorter = (batch.column(k).to_numpy() for k in range(2))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(joined(context, shorter))],
-                                             names=["context", "shorter", "n", "code"])
+    return (docs.select("text").mapInArrow(count, "part bigint, held binary").groupBy("part")
+            .applyInArrow(total, "context bigint, shorter bigint, n bigint, code bigint"))
 
-    return sequences.mapInArrow(run, "context bigint, shorter bigint, n bigint, code bigint")
 
-
-def grow(sequences: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+def grow(sequences: DataFrame, known: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Contexts that differ enough from their shorter ones, and the sequences with their probabilities.
 
     ``known`` has ``code``, ``n`` and ``log``, the log probability of the last word,
     for all sequences that are one word shorter. Contexts have ``code`` and ``rest``,
     the log weight of the shorter context for all words not kept; sequences have
-    ``code``, ``n``, ``log`` and ``gain``, which is 0 for those not kept.
+    ``code``, ``n``, ``log`` and ``gain``, which is 0 for those not kept. ``keep``
+    writes rows that are read more than once.
     """
     own, above = F.log((F.col("n") - DISCOUNT) / F.col("total")), F.col("above")
-    rows = keep_without_shuffles(
-        sequences.join(known.select(F.col("code").alias("context"), F.col("n").alias("total")), "context")
-        .join(known.select(F.col("code").alias("shorter"), F.col("log").alias("above")), "shorter")
+    rows = keep(
+        sequences.join(known.select(F.col("code").alias("context"), F.col("n").alias("total")).hint("shuffle_hash"), "context")
+        .join(known.select(F.col("code").alias("shorter"), F.col("log").alias("above")).hint("shuffle_hash"), "shorter")
         .select("context", "code", "n", "total", "above", F.when(F.col("n") * F.abs(own - above) > GAIN, own).alias("own")))
     sums = rows.where("own is not null").groupBy("context").agg(
         F.sum(F.exp("own")).alias("kept"), F.sum(F.exp("above")).alias("before"), F.count("own").alias("size"),
         F.sum(F.col("n") * (F.col("own") - above)).alias("gained"), (F.max("total") - F.sum("n")).alias("others"))
     rest = F.log(F.greatest(1 - F.col("kept"), F.lit(1e-9)) / F.greatest(1 - F.col("before"), F.lit(1e-9)))
-    contexts = keep_without_shuffles(
+    contexts = keep(
         sums.withColumn("rest", rest)
         .where((F.col("gained") + F.col("others") * F.col("rest") > GAIN * F.col("size")) & (F.col("before") < 1 - 1e-6))
         .select("context", "rest"))
     shorter = above + F.coalesce("rest", F.lit(0.0))
     log = F.when(F.col("rest").isNotNull(), F.coalesce("own", shorter)).otherwise(above)
     return (contexts.withColumnRenamed("context", "code"),
-            rows.join(contexts, "context", "left").select("code", "n", log.alias("log"), (log - shorter).alias("gain")))
+            rows.join(contexts.hint("shuffle_hash"), "context", "left").select("code", "n", log.alias("log"), (log - shorter).alias("gain")))
 
 
-def grow_tree(training: DataFrame, counts: DataFrame, scale: float) -> DataFrame:
+def grow_tree(training: DataFrame, counts: DataFrame, scale: float,
+              keep: Callable[[DataFrame], DataFrame] = keep_without_shuffles) -> DataFrame:
     """The tree of the texts of ``training``, whose words are counted in ``counts``.
 
     ``scale`` is the sum of all smoothed counts. A row has the ``code`` of a sequence,
     ``n``, ``gain``, ``rest``, and ``word``, which is its gain if it is a single word
-    and else null. Words gain over one that training does not have.
+    and else null. Words gain over one that training does not have. ``keep`` writes
+    the tree.
     """
-    shared = training.sparkSession.sparkContext.broadcast
+    spark, parts = training.sparkSession, parts_for(scale)
     words = counts.where(F.col("n") >= LEAST).withColumn("log", F.log((F.col("n") + 0.5) / scale))
-    after_one, pairs = grow(with_codes(tally(training, pairs_of).where(F.col("n") >= LEAST)), words)
-    pairs = keep_without_shuffles(pairs)
-    cells = shared(bit_map(pairs))
-
-    def frequent_triples(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        context, shorter = triples_of(tokens)
-        keep = may_have(cells.value, context) & may_have(cells.value, shorter)
-        return context[keep], shorter[keep]
-
-    after_two, triples = grow(with_codes(tally(training, frequent_triples).where(F.col("n") >= LEAST)), pairs)
-    gain, none = F.log((F.col("n") + 0.5) / 0.5), F.lit(0.0)
-    parts = [counts.select("code", "n", gain.alias("gain"), none.alias("rest"), gain.alias("word"))]
-    parts += [x.where("gain != 0").select("code", "n", "gain", none.alias("rest"), F.lit(None).cast("double").alias("word"))
-              for x in (pairs, triples)]
-    parts += [x.select("code", F.lit(0).cast("long").alias("n"), none.alias("gain"), "rest", F.lit(None).cast("double").alias("word"))
-              for x in (after_one, after_two)]
-    tree = parts[0]
-    for part in parts[1:]:
-        tree = tree.unionByName(part)
-    return keep_without_shuffles(tree.groupBy("code").agg(*[F.sum(c).alias(c) for c in ("n", "gain", "rest", "word")]))
-
-
-def count_words(training: DataFrame) -> DataFrame:
+    with TemporaryTables(spark) as held:
+        with TemporaryTables(spark) as passing:
+            after_one, pairs = map(held.keep, grow(passing.keep(repeated(training, pairs_of, parts)), words, passing.keep))
+        cells = spark.sparkContext.broadcast(bit_map(pairs))
+
+        def frequent_triples(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            context, shorter = triples_of(tokens)
+            keep = may_have(cells.value, context) & may_have(cells.value, shorter)
+            return context[keep], shorter[keep]
+
+        with TemporaryTables(spark) as passing:
+            after_two, triples = grow(passing.keep(repeated(training, frequent_triples, parts)), pairs, passing.keep)
+            after_two, triples = held.keep(after_two), held.keep(triples.where("gain != 0"))
+        gain, none, no_word = F.log((F.col("n") + 0.5) / 0.5), F.lit(0.0), F.lit(None).cast("double").alias("word")
+        words = counts.select("code", "n", gain.alias("gain"), none.alias("rest"), gain.alias("word"))
+        pairs, triples = (x.where("gain != 0").select("code", "n", "gain", none.alias("rest"), no_word) for x in (pairs, triples))
+        contexts = after_one.unionByName(after_two).select(
+            "code", F.lit(0).cast("long").alias("n"), none.alias("gain"), "rest", no_word)
+        # Only words and pairs that occur often enough can be contexts too.
+        both = words.where(F.col("n") >= LEAST).unionByName(pairs).unionByName(contexts)
+        return keep(both.groupBy("code").agg(*[F.sum(c).alias(c) for c in ("n", "gain", "rest", "word")])
+                    .unionByName(words.where(F.col("n") < LEAST)).unionByName(triples))
+
+
+def parts_for(scale: float) -> int:
+    return int(scale // PART_TOKENS) + 1
+
+
+def count_words(training: DataFrame, keep: Callable[[DataFrame], DataFrame] = keep_without_shuffles) -> DataFrame:
     """``code`` and ``n`` of all words, and of the end."""
-    def alone(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.zeros(len(tokens), np.int64), tokens
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [np.unique(tokens_of(batch.column(0).slice(begin, end - begin))[0], return_counts=True)
+                    for begin, end in chunks(batch.column(0))]
+            if held:
+                code, n = (np.concatenate(x) for x in zip(*held))
+                at, n = summed(code, n)
+                yield pa.RecordBatch.from_arrays([pa.array(code[at]), pa.array(n)], names=["code", "n"])
 
-    return keep_without_shuffles(tally(training, alone).select(F.col("shorter").alias("code"), "n"))
+    return keep(training.select("text").mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")))
+
+
+def look_up_rare(rows: DataFrame, tree: DataFrame, parts: int, step: int) -> DataFrame:
+    """For each ``_row`` the sums over those of its codes (``_rare``) that the tree has.
+
+    Of ``parts`` parts of the range of codes, a step takes every one that leaves it
+    when divided by ``LOOK_UPS``.
+    """
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(1)]
+            row = np.repeat(batch.column(0).to_numpy(), [len(x) for x in codes])
+            code = np.concatenate(codes) if codes else row
+            mine = part_of(code, parts) % LOOK_UPS == step
+            code, row = code[mine], row[mine]
+            order = np.argsort(code)
+            yield packs(parts, code[order], row[order])
+
+    def add(part: pa.Table, tree: pa.Table) -> pa.Table:
+        own, weight, word = (tree.column(c).to_numpy() for c in ("code", "weight", "word"))
+        order = np.argsort(own)
+        code, row = np.concatenate([np.zeros((2, 0), np.int64), *(unpack(x.as_buffer(), 2) for x in part.column("held"))], axis=1)
+        place, known = look_up(own[order], code)
+        place, (row, at) = order[place[known]] if len(own) else place[:0], np.unique(row[known], return_inverse=True)
+        is_word = ~np.isnan(word[place])
+        sums = [np.bincount(at, weights=x, minlength=len(row)) for x in (is_word, np.where(is_word, word[place], 0), weight[place])]
+        return pa.table({"_row": row, "_words": sums[0].astype(np.int64), "_word": sums[1].astype(float), "_weight": sums[2].astype(float)})
+
+    tree = tree.select(part_of(F.col("code"), parts).alias("part"), "code", "weight", "word").where(F.col("part") % LOOK_UPS == step)
+    return (rows.mapInArrow(deal, "part bigint, held binary").groupBy("part").cogroup(tree.groupBy("part"))
+            .applyInArrow(add, "_row bigint, _words bigint, _word double, _weight double")
+            .groupBy("_row").agg(*[F.sum(c).alias(c) for c in ("_words", "_word", "_weight")]))
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -190,14 +279,20 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     docs = docs.drop(*added)
-    counts = count_words(training)
+    with TemporaryTables(docs.sparkSession) as held:
+        return keep_without_shuffles(score_with(docs, training, held.keep))
+
+
+def score_with(docs: DataFrame, training: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """:func:`score`, with tables written by ``keep``, which the result reads."""
+    counts = count_words(training, keep)
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     scale = n_tokens + 0.5 * (n_words + 1)
-    tree = grow_tree(training, counts, scale).select("code", "n", (F.col("gain") + F.col("rest")).alias("weight"), "word")
+    tree = grow_tree(training, counts, scale, keep).select("code", "n", (F.col("gain") + F.col("rest")).alias("weight"), "word")
     is_common = F.col("n") >= max(1, n_tokens * COMMON_SHARE)
-    common = tree.where(is_common).orderBy("code").toArrow()
+    common = tree.where(is_common).toArrow().sort_by("code")
     model = docs.sparkSession.sparkContext.broadcast((
-        *(common.column(c).to_numpy() for c in ("code", "weight", "word")), bit_map(tree.where(~is_common))))
+        *(common.column(c).to_numpy() for c in ("code", "weight", "word")), bit_map(tree)))
     given = [f.name for f in docs.schema if f.name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,27 +303,30 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
                 owner = np.repeat(np.arange(end - begin), np.diff(first))
                 inside = np.flatnonzero(tokens[:-1] != END) + 1
                 codes = np.concatenate([tokens, joined(*pairs_of(tokens)), joined(*triples_of(tokens))])
-                owner = np.concatenate([owner, owner, owner[inside]])
+                maybe = np.flatnonzero(may_have(cells, codes))
+                maybe = maybe[np.argsort(codes[maybe])]  # a sorted search is several times faster
+                codes, owner = codes[maybe], np.concatenate([owner, owner, owner[inside]])[maybe]
                 place, known = look_up(common, codes)
-                rare = np.flatnonzero(~known & may_have(cells, codes))
+                rare = np.flatnonzero(~known)
                 rare = rare[np.argsort(owner[rare], kind="stable")]
-                cuts = np.searchsorted(owner[rare], np.arange(end - begin + 1)).astype(np.int32)
+                cuts = np.searchsorted(owner[rare], np.arange(end - begin + 1))
                 owner, place = owner[known], place[known]
                 is_word = ~np.isnan(word[place])
                 sums = [np.bincount(owner, weights=x, minlength=end - begin).astype(kind) for x, kind in (
                     (is_word, np.int64), (np.where(is_word, word[place], 0), float), (weight[place], float))]
+                codes, cuts = codes[rare], cuts.tolist()
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(begin, end - begin) for c in batch.columns[1:]), pa.array(np.diff(first)),
-                     *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(cuts), pa.array(codes[rare]))],
+                     *map(pa.array, sums), pa.array([codes[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary())],
                     names=[*given, "n_tokens", "_known", "_base", "_score", "_rare"])
 
     schema = StructType([*(docs.schema[c] for c in given), *StructType.fromDDL(
-        "n_tokens bigint, _known bigint, _base double, _score double, _rare array<bigint>")])
-    rows = keep_without_shuffles(docs.select("text", *given).mapInArrow(run, schema)
-                         .withColumn("_row", F.monotonically_increasing_id()))
+        "n_tokens bigint, _known bigint, _base double, _score double, _rare binary")])
+    rows = keep(docs.select("text", *given).mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id()))
     # All other sequences get their weights from the table; those not in it weigh nothing.
-    found = (rows.select("_row", F.explode("_rare").alias("code")).join(tree.where(~is_common), "code").groupBy("_row")
-             .agg(F.count("word").alias("_words"), F.sum("word").alias("_word"), F.sum("weight").alias("_weight")))
+    found = reduce(DataFrame.unionByName, [
+        keep(look_up_rare(rows.select("_row", "_rare"), tree.where(~is_common), LOOK_UPS * parts_for(scale), step))
+        for step in range(LOOK_UPS)]).groupBy("_row").agg(*[F.sum(c).alias(c) for c in ("_words", "_word", "_weight")])
 
     def log10(own: str, joined_sum: str):
         least = F.col("n_tokens") * float(np.log(0.5 / scale))

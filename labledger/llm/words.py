@@ -35,6 +35,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def unmix(values: np.ndarray) -> np.ndarray:
+    """The values that :func:`mix` has spread."""
+    values = values ^ (values >> np.uint64(31)) ^ (values >> np.uint64(62))
+    for shift, factor in ((27, 0x94D049BB133111EB), (30, 0xBF58476D1CE4E5B9)):
+        values = values * np.uint64(pow(factor, -1, 1 << 64))
+        values = values ^ (values >> np.uint64(shift)) ^ (values >> np.uint64(2 * shift))
+    return values
+
+
 @lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
