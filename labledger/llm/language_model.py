@@ -19,6 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,9 +34,10 @@ END = -1                      # the token after the last word, as a word hash
 # These two only save shuffling: sequences with this share of all tokens are known to
 # every task, and a bit map of this many 64-bit cells tells most of those in no table.
 COMMON_SHARE = 1 / 4_000_000
-CELLS = 1 << 20
-LOOK_UPS = 2                  # in so many steps, other sequences are looked up; the disk holds one at a time
+CELLS = 1 << 21
+LOOK_UPS = 3                  # in so many steps, other sequences are looked up; the disk holds one at a time
 PART_TOKENS = 1_000_000       # of the training texts, for each group of sequences that a task holds
+GROUP_BYTES = 1 << 24         # of codes to look up, for each group of texts that is answered together
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -240,32 +242,49 @@ def look_up_rare(rows: DataFrame, tree: DataFrame, parts: int, step: int) -> Dat
     """For each ``_row`` the sums over those of its codes (``_rare``) that the tree has.
 
     Of ``parts`` parts of the range of codes, a step takes every one that leaves it
-    when divided by ``LOOK_UPS``.
+    when divided by ``LOOK_UPS``. A text has codes in most parts, so a part does not
+    answer with a row for each text, but with one for each group of texts.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(1)]
-            row = np.repeat(batch.column(0).to_numpy(), [len(x) for x in codes])
-            code = np.concatenate(codes) if codes else row
-            mine = part_of(code, parts) % LOOK_UPS == step
-            code, row = code[mine], row[mine]
-            order = np.argsort(code)
-            yield packs(parts, code[order], row[order])
-
-    def add(part: pa.Table, tree: pa.Table) -> pa.Table:
+            for begin, end in chunks(batch.column(1), GROUP_BYTES):
+                rows, rare = (c.slice(begin, end - begin) for c in batch.columns)
+                code = np.frombuffer(b"".join(rare.to_pylist()), np.int64)
+                row = np.repeat(rows.to_numpy(), pc.binary_length(rare).to_numpy() // 8)
+                mine = part_of(code, parts) % LOOK_UPS == step
+                code, row = code[mine], row[mine]
+                order = np.argsort(code)
+                sent = packs(parts, code[order], row[order])
+                yield sent.append_column("texts", pa.array(np.full(len(sent), rows[0].as_py())))
+
+    def weigh(asked: pa.Table, tree: pa.Table) -> pa.Table:
+        tree = tree.sort_by("code")
         own, weight, word = (tree.column(c).to_numpy() for c in ("code", "weight", "word"))
-        order = np.argsort(own)
-        code, row = np.concatenate([np.zeros((2, 0), np.int64), *(unpack(x.as_buffer(), 2) for x in part.column("held"))], axis=1)
-        place, known = look_up(own[order], code)
-        place, (row, at) = order[place[known]] if len(own) else place[:0], np.unique(row[known], return_inverse=True)
-        is_word = ~np.isnan(word[place])
-        sums = [np.bincount(at, weights=x, minlength=len(row)) for x in (is_word, np.where(is_word, word[place], 0), weight[place])]
-        return pa.table({"_row": row, "_words": sums[0].astype(np.int64), "_word": sums[1].astype(float), "_weight": sums[2].astype(float)})
+        held = []
+        for x in asked.column("held"):
+            code, row = unpack(x.as_buffer(), 2)
+            place, known = look_up(own, code)
+            row, *sums = sums_by(row[known], weight[place[known]], word[place[known]])
+            held.append(pack([row, *(x.view(np.int64) for x in sums)]))
+        return pa.table({"texts": asked.column("texts"), "held": pa.array(held, pa.binary())})
+
+    def add(answers: pa.Table) -> pa.Table:
+        row, *sums = np.concatenate([unpack(x.as_buffer(), 4) for x in answers.column("held")], axis=1)
+        row, at = np.unique(row, return_inverse=True)
+        words, word, weight = (np.bincount(at, x.view(float), len(row)).astype(float) for x in sums)
+        return pa.table({"_row": row, "_words": words.astype(np.int64), "_word": word, "_weight": weight})
 
     tree = tree.select(part_of(F.col("code"), parts).alias("part"), "code", "weight", "word").where(F.col("part") % LOOK_UPS == step)
-    return (rows.mapInArrow(deal, "part bigint, held binary").groupBy("part").cogroup(tree.groupBy("part"))
-            .applyInArrow(add, "_row bigint, _words bigint, _word double, _weight double")
-            .groupBy("_row").agg(*[F.sum(c).alias(c) for c in ("_words", "_word", "_weight")]))
+    return (rows.mapInArrow(deal, "part bigint, held binary, texts bigint").groupBy("part").cogroup(tree.groupBy("part"))
+            .applyInArrow(weigh, "texts bigint, held binary").groupBy("texts")
+            .applyInArrow(add, "_row bigint, _words bigint, _word double, _weight double"))
+
+
+def sums_by(row: np.ndarray, weight: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Different rows, and for each the number of words, their gains and all weights; ``word`` is NaN for other sequences."""
+    row, at = np.unique(row, return_inverse=True)
+    is_word = ~np.isnan(word)
+    return row, *(np.bincount(at, x, len(row)).astype(float) for x in (is_word, np.where(is_word, word, 0), weight))
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:

@@ -68,3 +68,38 @@ def test_repeated_sequences_have_their_words_and_counts(spark):
     assert {(r["context"], r["shorter"]): r["n"] for r in rows} == {k: n for k, n in counts.items() if n >= 2}
     codes = language_model.joined(*(np.array([r[c] for r in rows]) for c in ("context", "shorter")))
     assert codes.tolist() == [r["code"] for r in rows]
+
+
+def _rows_made(df, operator: str) -> int:
+    """Rows that the operator made when the frame was collected."""
+    nodes, made = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == operator:
+            made += node.metrics().apply("pythonNumRowsReceived").value()
+        nodes += [node.children().apply(k) for k in range(node.children().size())]
+    return made
+
+
+def test_looking_up_sequences_makes_no_row_for_each_text_and_part(spark):
+    draw, parts = np.random.default_rng(2), 40
+    codes = draw.integers(-1 << 63, (1 << 63) - 1, 3000)
+    tree = {int(c): (float(k), float(k) / 2 if k % 3 == 0 else None) for k, c in enumerate(codes[:2000])}
+    texts = [draw.choice(codes, 200) for _ in range(300)] + [codes[:0]]
+    rows = spark.createDataFrame([(k, t.tobytes()) for k, t in enumerate(texts)], "_row bigint, _rare binary").coalesce(2)
+    table = spark.createDataFrame([(c, *v) for c, v in tree.items()], "code bigint, weight double, word double")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = Counter()
+        for step in range(language_model.LOOK_UPS):
+            sums = language_model.look_up_rare(rows, table, parts, step)
+            for r in sums.collect():
+                found.update({(r["_row"], c): r[c] for c in ("_words", "_word", "_weight")})
+            assert 0 < _rows_made(sums, "FlatMapCoGroupsInArrow") < len(texts)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    for k, text in enumerate(texts):
+        known = [tree[c] for c in text.tolist() if c in tree]
+        words = [word for _, word in known if word is not None]
+        assert [found[k, c] for c in ("_words", "_word", "_weight")] == [len(words), sum(words), sum(w for w, _ in known)]
